@@ -68,3 +68,25 @@ def year_over_year(year_totals: DataFrame, years=(2024, 2025, 2026)) -> DataFram
         base.alias("base_cases"), F.col("cases").cast("bigint").alias("current_cases"),
         change_indicator(base, "cases").alias("change_indicator"),
         percent_change(base, "cases").alias("percent_change"))
+
+
+def summary_vs_feed(latest_metrics: DataFrame, panel: DataFrame, source: str = "national",
+                    metric: str = "total_cases") -> DataFrame:
+    """One row: the latest published total of ``source`` against the panel total."""
+    pub = latest_metrics.where((F.col("source") == source) & (F.col("metric") == metric))
+    total = pub.select(F.max(F.col("value").cast("bigint"))).scalar()
+    doc = pub.select(F.max("doc_id")).scalar()
+    feed = panel.agg(F.sum("cases").cast("bigint").alias("feed_total"))
+    return (feed.select(total.alias("summary_total"), doc.alias("summary_doc_id"), "feed_total")
+            .select("summary_total", "summary_doc_id", "feed_total",
+                    (F.col("feed_total") - F.col("summary_total")).alias("difference")))
+
+
+def onset_vs_report(report: DataFrame, latest_onset: DataFrame, source: str = "national") -> DataFrame:
+    """Full outer join by week of the report curve and one feed's latest onset curve."""
+    onset = latest_onset.where(F.col("source") == source).select("mmwr_week_start",
+                                                                  F.col("cases").alias("onset_cases"))
+    rep = report.select("mmwr_week_start", F.col("cases").alias("report_cases"))
+    return rep.join(onset, "mmwr_week_start", "full").select(
+        "mmwr_week_start", F.col("report_cases").cast("bigint"), F.col("onset_cases").cast("bigint"),
+        (F.col("report_cases") - F.col("onset_cases")).cast("bigint").alias("difference"))

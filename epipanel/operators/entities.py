@@ -104,16 +104,16 @@ def fuzzy_jurisdiction_match(feed_states: DataFrame, dimension: DataFrame, max_d
     """Unknown parsed state texts matched to the single jurisdiction within ``max_distance`` edits.
 
     The jurisdiction names (a fixed, small reference list) are packed into one
-    array row that joins every candidate, so each candidate is compared with
-    all names inside its own row; no pair rows are produced.
+    array by a scalar subquery, and each candidate is compared with all of
+    them inside its own row; no pair rows are produced.
     """
     counts = (feed_states.where(F.col("state").isNotNull()).groupBy("state")
               .agg(F.count(F.lit(1)).alias("rows")))
     known = dimension.select(F.col("state").alias("_dim")).distinct()
     trimmed = strip_blanks("state")
     candidates = counts.join(known, trimmed == known["_dim"], "left_anti")
-    names = dimension.agg(F.array_distinct(F.collect_list("state")).alias("_names")).withColumn("_k", F.lit(1))
-    scored = candidates.withColumn("_k", F.lit(1)).join(names, "_k").select(
+    names = dimension.select(F.array_distinct(F.collect_list("state"))).scalar()
+    scored = candidates.select("state", "rows", names.alias("_names")).select(
         "state", "rows",
         F.transform("_names", lambda n: F.struct(F.levenshtein(strip_blanks("state"), n).alias("d"),
                                                  n.alias("name"))).alias("_scores"))

@@ -61,16 +61,15 @@ def reporting_completeness(counted: DataFrame, max_delay: int = 400) -> DataFram
     delay = F.greatest(publication_delay_days(), F.lit(0))
     per_delay = (counted.select(F.least(delay, F.lit(max_delay + 1)).alias("delay_days"), "cases")
                  .groupBy("delay_days").agg(F.count(F.lit(1)).alias("_n"), F.sum("cases").alias("_c")))
-    total = counted.agg(F.sum("cases").alias("_total"))
+    total = counted.select(F.sum("cases")).scalar()
     days = spark.range(max_delay + 1).select(F.col("id").cast("int").alias("delay_days"))
     w = Window.orderBy("delay_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = (days.join(per_delay, "delay_days", "left")
            .select("delay_days",
                    F.sum(F.coalesce("_n", F.lit(0))).over(w).cast("bigint").alias("reports_published"),
                    F.sum(F.coalesce("_c", F.lit(0))).over(w).cast("bigint").alias("cases_published")))
-    return cum.crossJoin(total).select(
-        "delay_days", "reports_published", "cases_published",
-        F.when(F.col("_total") > 0, F.col("cases_published") / F.col("_total")).alias("share"))
+    return cum.select("delay_days", "reports_published", "cases_published",
+                      F.when(total > 0, F.col("cases_published") / total).alias("share"))
 
 
 def silent_jurisdictions(panel: DataFrame, counted: DataFrame) -> DataFrame:
@@ -93,3 +92,29 @@ def delay_quantiles(counted: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: in
     names = ["p" + str(round(q * 100)) for q in quantiles]
     agg = counted.groupBy("state").agg(F.count(F.lit(1)).alias("reports"), qs.alias("_q"))
     return agg.select("state", "reports", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(names)])
+
+
+def distinct_per_group(rows: DataFrame, keys, items, name: str) -> DataFrame:
+    """Number of distinct ``items`` tuples per ``keys`` group.
+
+    Planned as two aggregations: the (keys, items) tuples are de-duplicated
+    map-side first, so a hot group is reduced before its shuffle, and only
+    distinct tuples are counted. The count is exact, so it meets any error
+    bound an estimate would have to meet.
+    """
+    return (rows.select(*keys, *items).distinct()
+            .groupBy(*keys).agg(F.count(F.lit(1)).alias(name)))
+
+
+def top_locations(conformed: DataFrame, k: int = 20, min_share: float = 0.005) -> DataFrame:
+    """Up to ``k`` locations with the most cleaned cases, each holding at least ``min_share`` of all.
+
+    Per-location sums use a partial aggregation, so the hot location is one
+    partial row per task; the top ``k`` is taken with a bounded heap per
+    partition (``orderBy`` + ``limit`` plans as TakeOrderedAndProject).
+    """
+    per_loc = conformed.groupBy("location_id").agg(F.sum("cases").alias("cases_estimate"))
+    total = conformed.select(F.sum("cases")).scalar()
+    top = per_loc.orderBy(F.col("cases_estimate").desc(), F.col("location_id")).limit(k)
+    return (top.where(F.col("cases_estimate") >= total * min_share)
+            .select("location_id", F.col("cases_estimate").cast("bigint").alias("cases_estimate")))

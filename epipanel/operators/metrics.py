@@ -111,15 +111,19 @@ def _writes(e: Column, rules: MetricRules) -> Column:
     return out.otherwise(empty)
 
 
-def metrics_column(entries: Column, rules: MetricRules = DEFAULT_RULES) -> Column:
+def metric_writes(entries: Column, rules: MetricRules = DEFAULT_RULES) -> Column:
+    """Every successful metric write of one document, in entry order."""
+    return F.filter(F.flatten(F.transform(entries, lambda e: _writes(e, rules))),
+                    lambda w: w["value"].isNotNull())
+
+
+def resolve_writes(writes: Column) -> Column:
     """Resolved metrics of one document: array of (metric, value, ordinal).
 
     Later writes overwrite; a conditional (fallback) write only counts when
     the metric is still unset, so the value is the last unconditional write,
     else the first write. Ordinal is the order of each metric's first write.
     """
-    writes = F.filter(F.flatten(F.transform(entries, lambda e: _writes(e, rules))),
-                      lambda w: w["value"].isNotNull())
     names = F.array_distinct(F.transform(writes, lambda w: w["metric"]))
 
     def resolve(m, i):
@@ -132,13 +136,19 @@ def metrics_column(entries: Column, rules: MetricRules = DEFAULT_RULES) -> Colum
 
 
 def parse_summary_documents(docs: DataFrame, rules: MetricRules = DEFAULT_RULES) -> DataFrame:
-    """One row per document: its status, entries and resolved metrics (arrays)."""
+    """One row per document: its status, entries and resolved metrics (arrays).
+
+    Entries, writes and metrics are computed in successive projections of
+    the same row, each referring to the previous column, so no expression is
+    repeated inside another.
+    """
     payload = F.col("payload")
     status = payload_status(F.col("http_status"), payload)
     ok = status == "ok"
     parsed = docs.select("doc_id", "source", "fetched_at", status.alias("status"),
                          F.when(ok, entries_column(payload)).otherwise(F.array().cast(ENTRY_TYPE)).alias("entries"))
-    return parsed.withColumn("metrics", metrics_column(F.col("entries"), rules))
+    parsed = parsed.withColumn("_writes", metric_writes(F.col("entries"), rules))
+    return parsed.withColumn("metrics", resolve_writes(F.col("_writes"))).drop("_writes")
 
 
 def document_entries(parsed: DataFrame) -> DataFrame:
@@ -213,14 +223,16 @@ def summary_metrics_wide(parsed: DataFrame, rules: MetricRules = DEFAULT_RULES)
     """One row per usable document, one column per metric in order of first write.
 
     The column list is the (small) set of distinct metric names, read before
-    pivoting; counts are BIGINT, shares DOUBLE.
+    the projection; each document's metrics become a map inside its own row,
+    so the widening is a projection with no shuffle. Counts are BIGINT,
+    shares DOUBLE.
     """
-    long = summary_metrics(parsed)
-    names = metric_column_order(long)
-    usable = parsed.where(F.col("status") == "ok").select("doc_id", "source", "fetched_at")
-    if not names:
-        return usable
-    wide = long.groupBy("doc_id").pivot("metric", names).agg(F.first("value"))
+    names = metric_column_order(summary_metrics(parsed))
+    usable = parsed.where(F.col("status") == "ok").select(
+        "doc_id", "source", "fetched_at",
+        F.map_from_arrays(F.transform("metrics", lambda m: m["metric"]),
+                          F.transform("metrics", lambda m: m["value"])).alias("_m"))
     counts = set(rules.integer_metrics())
-    cols = [F.col(f"`{n}`").cast("bigint" if n in counts else "double").alias(n) for n in names]
-    return usable.join(wide, "doc_id", "left").select("doc_id", "source", "fetched_at", *cols)
+    cols = [F.try_element_at(F.col("_m"), F.lit(n)).cast("bigint" if n in counts else "double").alias(n)
+            for n in names]
+    return usable.select("doc_id", "source", "fetched_at", *cols)
