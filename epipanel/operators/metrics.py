@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.arrays import let
 from ..functions.epiweek import utc_date
 from ..functions.parsing import numerator, percent_share, strict_integer
 from ..functions.text import normalize_key, strip_blanks
@@ -71,17 +72,20 @@ def entries_column(payload: Column) -> Column:
     An exactly repeated key is one entry at its first place with its last
     value. Value kinds come from the variant type of each value.
     """
-    raw = F.map_entries(F.from_json(payload, "map<string,variant>"))
-    keys = F.array_distinct(F.transform(raw, lambda e: e["key"]))
+    def entries(raw):
+        keys = F.array_distinct(F.transform(raw, lambda e: e["key"]))
+
+        def entry(k, i):
+            v = F.try_element_at(F.filter(raw, lambda e: e["key"] == k), F.lit(-1))["value"]
+            kind = _kind(v)
+            text = F.when(kind == "string", F.variant_get(v, "$", "string")).otherwise(F.to_json(v))
+            return F.struct((i + 1).cast("int").alias("pos"), k.alias("raw_key"), normalize_key(k).alias("key"),
+                            kind.alias("kind"), text.alias("value_text"))
 
-    def entry(k, i):
-        v = F.try_element_at(F.filter(raw, lambda e: e["key"] == k), F.lit(-1))["value"]
-        kind = _kind(v)
-        text = F.when(kind == "string", F.variant_get(v, "$", "string")).otherwise(F.to_json(v))
-        return F.struct((i + 1).cast("int").alias("pos"), k.alias("raw_key"), normalize_key(k).alias("key"),
-                        kind.alias("kind"), text.alias("value_text"))
+        return F.transform(keys, entry)
 
-    return F.coalesce(F.transform(keys, entry), F.array().cast(ENTRY_TYPE))
+    raw = F.map_entries(F.from_json(payload, "map<string,variant>"))
+    return F.coalesce(let(raw, entries), F.array().cast(ENTRY_TYPE))
 
 
 def integer_value(kind: Column, text: Column) -> Column:
@@ -124,15 +128,18 @@ def resolve_writes(writes: Column) -> Column:
     the metric is still unset, so the value is the last unconditional write,
     else the first write. Ordinal is the order of each metric's first write.
     """
-    names = F.array_distinct(F.transform(writes, lambda w: w["metric"]))
+    def resolved(ws):
+        names = F.array_distinct(F.transform(ws, lambda w: w["metric"]))
+
+        def resolve(m, i):
+            last_plain = F.try_element_at(F.filter(ws, lambda w: (w["metric"] == m) & ~w["cond"]), F.lit(-1))
+            first = F.try_element_at(F.filter(ws, lambda w: w["metric"] == m), F.lit(1))
+            return F.struct(m.alias("metric"), F.coalesce(last_plain["value"], first["value"]).alias("value"),
+                            (i + 1).cast("int").alias("ordinal"))
 
-    def resolve(m, i):
-        last_plain = F.try_element_at(F.filter(writes, lambda w: (w["metric"] == m) & ~w["cond"]), F.lit(-1))
-        first = F.try_element_at(F.filter(writes, lambda w: w["metric"] == m), F.lit(1))
-        return F.struct(m.alias("metric"), F.coalesce(last_plain["value"], first["value"]).alias("value"),
-                        (i + 1).cast("int").alias("ordinal"))
+        return F.transform(names, resolve)
 
-    return F.transform(names, resolve)
+    return let(writes, resolved)
 
 
 def parse_summary_documents(docs: DataFrame, rules: MetricRules = DEFAULT_RULES) -> DataFrame:

@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
     """A local session in UTC; its checkpoint folder is a fresh temporary folder."""
     session = (SparkSession.builder.master("local[8]")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "8g")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
