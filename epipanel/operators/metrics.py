@@ -160,14 +160,15 @@ def parse_summary_documents(docs: DataFrame, rules: MetricRules = DEFAULT_RULES)
 
 def document_entries(parsed: DataFrame) -> DataFrame:
     """doc_id, pos, raw_key, key, kind, value_text for every entry of usable documents."""
-    return parsed.where(F.col("status") == "ok").select("doc_id", F.explode("entries").alias("e")).select(
-        "doc_id", "e.pos", "e.raw_key", "e.key", "e.kind", "e.value_text")
+    return (parsed.where(F.col("status") == "ok").select("doc_id", F.explode_outer("entries").alias("e"))
+            .where(F.col("e").isNotNull())
+            .select("doc_id", "e.pos", "e.raw_key", "e.key", "e.kind", "e.value_text"))
 
 
 def summary_metrics(parsed: DataFrame) -> DataFrame:
     """doc_id, metric, value, ordinal: one row per document and metric."""
-    return parsed.select("doc_id", F.explode("metrics").alias("m")).select(
-        "doc_id", "m.metric", "m.value", "m.ordinal")
+    return (parsed.select("doc_id", F.explode_outer("metrics").alias("m")).where(F.col("m").isNotNull())
+            .select("doc_id", "m.metric", "m.value", "m.ordinal"))
 
 
 def summary_doc_status(parsed: DataFrame) -> DataFrame:
@@ -211,8 +212,8 @@ def latest_summary_metrics(parsed: DataFrame) -> DataFrame:
 
 def summary_metric_history(parsed: DataFrame) -> DataFrame:
     """Per source, metric and UTC fetch day: the value of the day's latest document with it."""
-    rows = parsed.select("source", "doc_id", "fetched_at", utc_date("fetched_at").alias("fetch_day"),
-                         F.explode("metrics").alias("m"))
+    rows = (parsed.select("source", "doc_id", "fetched_at", utc_date("fetched_at").alias("fetch_day"),
+                          F.explode_outer("metrics").alias("m")).where(F.col("m").isNotNull()))
     best = rows.groupBy("source", F.col("m.metric").alias("metric"), "fetch_day").agg(
         F.max_by(F.struct(F.col("m.value").alias("value"), "doc_id"), F.struct("fetched_at", "doc_id")).alias("b"))
     return best.select("source", "metric", "fetch_day", "b.value", "b.doc_id")
