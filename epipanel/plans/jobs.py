@@ -19,6 +19,9 @@ from ..operators import calendar as cal
 from ..operators import checks, cleaning, comparison, curves, entities, feed_stats, history, metrics, panel
 from ..operators import forecasting, graphs, vintages
 from ..operators.calendar import CURRENT_YEAR_END, CURRENT_YEAR_START, DEFAULT_AS_OF, WEEK
+from ..sources import sinks
+from ..sources.store import run_folder
+from ..streaming.cells import PanelStore, refresh_panel
 from .inputs import Inputs
 
 # Default weekly cut-off of the nowcast and forecast jobs (a Sunday).
@@ -439,3 +442,73 @@ def onset_vs_report_curve(spark: SparkSession, tables_dir: str, source: str = "n
     return comparison.onset_vs_report(report_curve(spark, tables_dir), latest_onset_curve(spark, tables_dir),
                                       source)
 
+
+
+# Incremental and scheduled runs --------------------------------------------------
+
+# Publication cut-offs of the successive incremental runs; the last run takes everything newer.
+REFRESH_CUTOFFS = (
+    _dt.datetime(2025, 4, 1, tzinfo=_dt.timezone.utc),
+    _dt.datetime(2025, 10, 1, tzinfo=_dt.timezone.utc),
+    _dt.datetime(2026, 1, 1, tzinfo=_dt.timezone.utc),
+)
+
+
+def incremental_panel_refresh(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+                              cutoffs=REFRESH_CUTOFFS) -> DataFrame:
+    """Keep a stored panel current by adding only rows published since the last committed run.
+
+    Runs once per cut-off and once more for everything newer, then returns the
+    stored panel, which equals the panel computed from the whole feed.
+    """
+    inp = _inputs(spark, tables_dir)
+    store = PanelStore(spark, store_root or run_folder(spark, "incremental_panel"))
+    for cutoff in cutoffs:
+        refresh_panel(store, inp.feed, inp.dimension, inp.aliases, cutoff=cutoff)
+    refresh_panel(store, inp.feed, inp.dimension, inp.aliases)
+    return store.panel(inp.dimension, inp.aliases)
+
+
+def daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild and overwrite every published output from the current feed and documents.
+
+    Writes the panel, the period comparison (sparse JSON), the summary metrics
+    (long and wide), the onset curve and the report curve under ``out_dir``.
+    The panel is checked for repeated keys before anything is written, and
+    persisted because three outputs derive from it. Onset rows on days other
+    than Sunday are logged as warnings and kept. Returns product, path and
+    row count of every output, read back from what was written.
+    """
+    out_dir = out_dir or run_folder(spark, "daily_refresh")
+    inp = _inputs(spark, tables_dir)
+    p = panel.weekly_panel(inp.feed, inp.dimension, inp.aliases).persist()
+    try:
+        checks.require_unique(p)
+        outputs = {
+            "panel": (p, [F.col("state"), F.col(WEEK)], "csv"),
+            "comparison": (comparison.period_comparison(p, inp.baseline, inp.aliases), None, "json"),
+            "report_curve": (panel.report_curve(p), [F.col(WEEK)], "csv"),
+        }
+        parsed = metrics.parse_summary_documents(inp.summary_docs)
+        outputs["summary_metrics"] = (metrics.summary_metrics(parsed), None, "csv")
+        outputs["summary_metrics_wide"] = (metrics.summary_metrics_wide(parsed), None, "csv")
+        onset = curves.onset_curve(curves.parse_curve_documents(inp.curve_docs))
+        checks.warn_misaligned(onset)
+        outputs["onset_curve"] = (onset, [F.col(WEEK), F.col("doc_id")], "csv")
+        for name, (df, order, fmt) in outputs.items():
+            path = f"{out_dir}/{name}"
+            if fmt == "json":
+                sinks.write_sparse_json(df, path)
+            else:
+                sinks.write_table_csv(df, path, order_by=order)
+    finally:
+        p.unpersist()
+    counts = [(spark.read.json(f"{out_dir}/{n}") if fmt == "json" else
+               spark.read.option("header", True).csv(f"{out_dir}/{n}"))
+              .agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(n).alias("product"), F.lit(f"{out_dir}/{n}").alias("path"), "rows")
+              for n, (_, _, fmt) in outputs.items()]
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result
