@@ -3,10 +3,11 @@
 Recent weeks are incomplete at a cut-off because some reports are published
 weeks or months after their date. The nowcast is a chain-ladder estimate
 learnt only from rows published before the cut-off: rows are reduced to a
-reporting triangle of cases per (week, lag in vintages), development factors
-are ratios of cumulative counts one lag apart over weeks observed at both
-lags, and a week's published count is scaled by the product of the factors
-from its current lag on. All steps are aggregations and windows over the
+reporting triangle of rows and cases per (week, lag in vintages),
+development factors are ratios of cumulative row counts one lag apart over
+weeks observed at both lags, and a week's expected late rows (from the
+product of the factors from its current lag on) are added at the median
+cases of a late row. All steps are aggregations and windows over the
 triangle, which is bounded by weeks x lags whatever the size of the feed.
 """
 
@@ -20,33 +21,39 @@ from pyspark.sql import functions as F
 from ..functions.epiweek import next_vintage
 from .calendar import CURRENT_YEAR_END, CURRENT_YEAR_START, WEEK, grid_week_bounds
 
-# Lags (in weekly vintages) that the triangle models; reports later than this
-# are rare enough to ignore in the factors.
+# Lags (in weekly vintages) that the triangle models; the feed's late reports
+# arrive within about 400 days, so 60 weekly vintages cover them.
 MAX_LAG = 60
 
 
-def reporting_triangle(conformed: DataFrame, dimension: DataFrame, cutoff: _dt.date) -> DataFrame:
-    """Cases per (week, lag) among rows of known jurisdictions published before ``cutoff``.
+def published_rows(conformed: DataFrame, dimension: DataFrame, cutoff: _dt.date) -> DataFrame:
+    """Rows of known jurisdictions published before ``cutoff``: week, lag and cases.
 
     The lag of a row is the number of vintages after the week's first one
-    (the week's Sunday + 7) at which it is first published.
+    (the week's Sunday + 7) at which it is first published. Rows beyond
+    ``MAX_LAG`` (mostly mistyped, far-past report dates) are left out.
     """
     known = conformed.join(dimension.select("state").distinct(), "state", "left_semi")
     appears = F.greatest(next_vintage("update_ts"), F.date_add(F.col(WEEK), 7))
     lag = (F.datediff(appears, F.col(WEEK)) / 7 - 1).cast("int")
     return (known.where(F.col(WEEK).isNotNull() & (F.col(WEEK) <= F.lit(cutoff - _dt.timedelta(days=7))))
             .select(WEEK, appears.alias("_appears"), lag.alias("lag"), "cases")
-            .where(F.col("_appears") <= F.lit(cutoff))
-            .groupBy(WEEK, F.least("lag", F.lit(MAX_LAG)).alias("lag")).agg(F.sum("cases").alias("cases")))
+            .where((F.col("_appears") <= F.lit(cutoff)) & (F.col("lag") <= MAX_LAG))
+            .select(WEEK, "lag", "cases"))
 
 
-def development_factors(triangle: DataFrame, cutoff: _dt.date) -> DataFrame:
-    """lag, factor: ratio of cumulative counts at lag + 1 to lag over weeks observed at both."""
+def reporting_triangle(rows: DataFrame) -> DataFrame:
+    """Cases and rows per (week, lag) of ``published_rows``."""
+    return rows.groupBy(WEEK, "lag").agg(F.sum("cases").alias("cases"), F.count(F.lit(1)).alias("reports"))
+
+
+def development_factors(triangle: DataFrame, cutoff: _dt.date, measure: str = "reports") -> DataFrame:
+    """lag, factor: ratio of cumulative ``measure`` at lag + 1 to lag over weeks observed at both."""
     lags = F.sequence(F.lit(0), F.lit(MAX_LAG))
     weeks = triangle.select(WEEK).distinct().select(WEEK, F.explode(lags).alias("lag"))
     dense = weeks.join(triangle, [WEEK, "lag"], "left")
     w = Window.partitionBy(WEEK).orderBy("lag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = dense.select(WEEK, "lag", F.sum(F.coalesce("cases", F.lit(0))).over(w).alias("cum"))
+    cum = dense.select(WEEK, "lag", F.sum(F.coalesce(measure, F.lit(0))).over(w).alias("cum"))
     nxt = cum.select(WEEK, (F.col("lag") - 1).alias("lag"), F.col("cum").alias("cum_next"))
     # Lag L + 1 of week w is observed at the cut-off when w + 7 * (L + 2) <= cutoff.
     observed = F.date_add(F.col(WEEK), (F.col("lag") + 2) * 7) <= F.lit(cutoff)
@@ -60,29 +67,38 @@ def nowcast(conformed: DataFrame, dimension: DataFrame, aliases: DataFrame, cuto
             weeks: int = 8, start=CURRENT_YEAR_START, end=CURRENT_YEAR_END) -> DataFrame:
     """mmwr_week_start, published, nowcast for the ``weeks`` grid weeks before ``cutoff``.
 
-    ``published`` is the national report curve as of the cut-off; ``nowcast``
-    scales it by the remaining development (never below ``published``).
-    Aliases are folded into known jurisdictions, so they do not change
-    national sums.
+    ``published`` is the national report curve as of the cut-off. Late
+    arrivals are rows, not a share of cases: a week made large by a few big
+    reports does not get proportionally more late reports. So the chain
+    ladder runs on row counts, giving each week's expected late rows, and
+    these are valued at the median cases of a late row (lag 1 or more) seen
+    before the cut-off; the median, not the mean, because a few huge reports
+    would otherwise inflate every week's correction. The nowcast is never
+    below ``published``. Aliases are folded into known jurisdictions, so they
+    do not change national sums.
     """
     spark = conformed.sparkSession
-    tri = reporting_triangle(conformed, dimension, cutoff)
-    factors = development_factors(tri, cutoff)
+    rows = published_rows(conformed, dimension, cutoff)
+    tri = reporting_triangle(rows)
+    factors = development_factors(tri, cutoff, "reports")
     # Product of the factors from each lag to the end, as a sum of logs.
     tail = Window.orderBy(F.col("lag").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     remaining = factors.select("lag", F.exp(F.sum(F.log("factor")).over(tail)).alias("remaining"))
+    late = rows.where(F.col("lag") >= 1).select(F.percentile_approx("cases", 0.5, 10_000)).scalar()
     first, last = grid_week_bounds(start, end, cutoff - _dt.timedelta(days=1))
     lo = max(first, cutoff - _dt.timedelta(days=7 * weeks))
     n = 0 if last is None or last < lo else (last - lo).days // 7 + 1
     targets = spark.range(n).select(F.date_add(F.lit(lo), (F.col("id") * 7).cast("int")).alias(WEEK))
-    published = tri.groupBy(WEEK).agg(F.sum("cases").alias("published"))
+    published = tri.groupBy(WEEK).agg(F.sum("cases").alias("published"), F.sum("reports").alias("reports"))
     lag_now = (F.datediff(F.lit(cutoff), F.col(WEEK)) / 7 - 1).cast("int")
+    extra_rows = F.col("reports") * (F.coalesce("remaining", F.lit(1.0)) - 1)
     return (targets.join(published, WEEK, "left")
             .select(WEEK, F.coalesce("published", F.lit(0)).cast("bigint").alias("published"),
-                    lag_now.alias("lag"))
+                    F.coalesce("reports", F.lit(0)).alias("reports"), lag_now.alias("lag"))
             .join(remaining, "lag", "left")
             .select(WEEK, "published",
-                    (F.col("published") * F.coalesce("remaining", F.lit(1.0))).cast("double").alias("nowcast")))
+                    (F.col("published") + F.greatest(extra_rows * F.coalesce(late, F.lit(0.0)), F.lit(0.0)))
+                    .cast("double").alias("nowcast")))
 
 
 def forecast(conformed: DataFrame, dimension: DataFrame, aliases: DataFrame, cutoff: _dt.date,
