@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.epiweek import next_vintage
 from .calendar import CURRENT_YEAR_END, CURRENT_YEAR_START, WEEK, grid_week_bounds
+from .lineage import cut_lineage
 
 # Lags (in weekly vintages) that the triangle models; the feed's late reports
 # arrive within about 400 days, so 60 weekly vintages cover them.
@@ -42,9 +43,29 @@ def published_rows(conformed: DataFrame, dimension: DataFrame, cutoff: _dt.date)
             .select(WEEK, "lag", "cases"))
 
 
-def reporting_triangle(rows: DataFrame) -> DataFrame:
-    """Cases and rows per (week, lag) of ``published_rows``."""
-    return rows.groupBy(WEEK, "lag").agg(F.sum("cases").alias("cases"), F.count(F.lit(1)).alias("reports"))
+def value_counts(rows: DataFrame) -> DataFrame:
+    """Rows per (week, lag, cases) of ``published_rows``: one small table both models read.
+
+    Case values are few per week and lag, so this is bounded by weeks x lags
+    x distinct values; the triangle and the late-row median are both derived
+    from it, and Spark reuses its one exchange for both.
+    """
+    return rows.groupBy(WEEK, "lag", "cases").agg(F.count(F.lit(1)).alias("n"))
+
+
+def reporting_triangle(counts: DataFrame) -> DataFrame:
+    """Cases and rows per (week, lag) from ``value_counts``."""
+    return counts.groupBy(WEEK, "lag").agg(F.sum(F.col("cases") * F.col("n")).alias("cases"),
+                                           F.sum("n").alias("reports"))
+
+
+def late_median(counts: DataFrame) -> DataFrame:
+    """One row: the median cases of rows published at lag 1 or later (weighted by row counts)."""
+    per_value = counts.where(F.col("lag") >= 1).groupBy("cases").agg(F.sum("n").alias("n"))
+    upto = Window.orderBy("cases").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = per_value.select(F.sum("n")).scalar()
+    return (per_value.select("cases", F.sum("n").over(upto).alias("_cum"))
+            .where(F.col("_cum") * 2 >= total).agg(F.min("cases").alias("median")))
 
 
 def development_factors(triangle: DataFrame, cutoff: _dt.date, measure: str = "reports") -> DataFrame:
@@ -78,13 +99,14 @@ def nowcast(conformed: DataFrame, dimension: DataFrame, aliases: DataFrame, cuto
     do not change national sums.
     """
     spark = conformed.sparkSession
-    rows = published_rows(conformed, dimension, cutoff)
-    tri = reporting_triangle(rows)
+    # One pass over the feed; the model then works on this small checkpointed table.
+    counts = cut_lineage(value_counts(published_rows(conformed, dimension, cutoff)))
+    tri = reporting_triangle(counts)
     factors = development_factors(tri, cutoff, "reports")
     # Product of the factors from each lag to the end, as a sum of logs.
     tail = Window.orderBy(F.col("lag").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     remaining = factors.select("lag", F.exp(F.sum(F.log("factor")).over(tail)).alias("remaining"))
-    late = rows.where(F.col("lag") >= 1).select(F.percentile_approx("cases", 0.5, 10_000)).scalar()
+    late = late_median(counts).select("median").scalar()
     first, last = grid_week_bounds(start, end, cutoff - _dt.timedelta(days=1))
     lo = max(first, cutoff - _dt.timedelta(days=7 * weeks))
     n = 0 if last is None or last < lo else (last - lo).days // 7 + 1
