@@ -20,7 +20,7 @@ from ..operators import checks, cleaning, comparison, curves, entities, feed_sta
 from ..operators import forecasting, graphs, vintages
 from ..operators.calendar import CURRENT_YEAR_END, CURRENT_YEAR_START, DEFAULT_AS_OF, WEEK
 from ..sources import sinks
-from ..sources.store import run_folder
+from ..sources.store import CommittedTable, run_folder
 from ..streaming.cells import PanelStore, refresh_panel
 from .inputs import Inputs
 
@@ -469,17 +469,22 @@ def incremental_panel_refresh(spark: SparkSession, tables_dir: str, store_root:
     return store.panel(inp.dimension, inp.aliases)
 
 
-def daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                  curve_store: str | None = None) -> DataFrame:
     """Rebuild and overwrite every published output from the current feed and documents.
 
     Writes the panel, the period comparison (sparse JSON), the summary metrics
-    (long and wide), the onset curve and the report curve under ``out_dir``.
-    The panel is checked for repeated keys before anything is written, and
+    (long and wide), the onset curve and the report curve as CSV under
+    ``out_dir``, and the quarantined feed rows as a Parquet table. The merged
+    onset curve is upserted by source and week into the committed table at
+    ``curve_store`` (kept between runs; by default inside ``out_dir``). The
+    panel is checked for repeated keys before anything is written, and
     persisted because three outputs derive from it. Onset rows on days other
     than Sunday are logged as warnings and kept. Returns product, path and
     row count of every output, read back from what was written.
     """
     out_dir = out_dir or run_folder(spark, "daily_refresh")
+    curve_store = curve_store or f"{out_dir}/latest_onset_curve"
     inp = _inputs(spark, tables_dir)
     p = panel.weekly_panel(inp.feed, inp.dimension, inp.aliases).persist()
     try:
@@ -492,22 +497,31 @@ def daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
         parsed = metrics.parse_summary_documents(inp.summary_docs)
         outputs["summary_metrics"] = (metrics.summary_metrics(parsed), None, "csv")
         outputs["summary_metrics_wide"] = (metrics.summary_metrics_wide(parsed), None, "csv")
-        onset = curves.onset_curve(curves.parse_curve_documents(inp.curve_docs))
+        parsed_curves = curves.parse_curve_documents(inp.curve_docs)
+        onset = curves.onset_curve(parsed_curves)
         checks.warn_misaligned(onset)
         outputs["onset_curve"] = (onset, [F.col(WEEK), F.col("doc_id")], "csv")
+        outputs["quarantine"] = (cleaning.feed_quarantine(inp.feed, inp.dimension), None, "parquet")
         for name, (df, order, fmt) in outputs.items():
             path = f"{out_dir}/{name}"
             if fmt == "json":
                 sinks.write_sparse_json(df, path)
+            elif fmt == "parquet":
+                df.write.mode("overwrite").parquet(path)
             else:
                 sinks.write_table_csv(df, path, order_by=order)
+        store = CommittedTable(spark, curve_store)
+        latest = curves.latest_onset_curve(curves.document_weeks(parsed_curves))
+        store.commit(curves.merge_latest_curve(store.read(latest.schema), latest))
     finally:
         p.unpersist()
-    counts = [(spark.read.json(f"{out_dir}/{n}") if fmt == "json" else
-               spark.read.option("header", True).csv(f"{out_dir}/{n}"))
-              .agg(F.count(F.lit(1)).alias("rows"))
+    readers = {"json": lambda path: spark.read.json(path), "parquet": lambda path: spark.read.parquet(path),
+               "csv": lambda path: spark.read.option("header", True).csv(path)}
+    counts = [readers[fmt](f"{out_dir}/{n}").agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(n).alias("product"), F.lit(f"{out_dir}/{n}").alias("path"), "rows")
               for n, (_, _, fmt) in outputs.items()]
+    counts.append(store.read().agg(F.count(F.lit(1)).alias("rows"))
+                  .select(F.lit("latest_onset_curve").alias("product"), F.lit(curve_store).alias("path"), "rows"))
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)

@@ -169,3 +169,27 @@ def test_sinks_round_trip(spark, tmp_path):
 def test_no_python_in_plans(spark, name):
     plan = getattr(jobs, name)(spark, tables(SF))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_csv_feed_round_trip(spark, tmp_path):
+    from epipanel.sources.tables import read_report_feed
+    # Made-up feed rows: quoted location names with commas, an extra column, odd values.
+    text = ('location_id,location_name,location_type,date,value,update_ts,extra\n'
+            '1,"Kelham, Saltmarsh",county,2025-01-05,3,2025-01-06 10:00:00,x\n'
+            '2,"A, B, C",county,01/05/2025, 4 ,2025-01-07 00:00:00,y\n'
+            '3,,state,bad,pending,2025-01-08 00:00:00,z\n')
+    (tmp_path / "feed.csv").write_text(text)
+    rows = read_report_feed(spark, str(tmp_path / "feed.csv"), fmt="csv").orderBy("location_id").collect()
+    assert [r.location_name for r in rows] == ["Kelham, Saltmarsh", "A, B, C", None]
+    assert [r.value for r in rows] == ["3", " 4 ", "pending"]
+    assert rows[0].update_ts == _dt.datetime(2025, 1, 6, 10, 0)
+
+
+def test_daily_refresh_writes_every_output(spark, tmp_path):
+    out = str(tmp_path / "out")
+    written = {r.product: r.rows for r in jobs.daily_refresh(spark, tables(SF), out).collect()}
+    assert written["panel"] == 51 * 52 and written["report_curve"] == 52 and written["comparison"] == 51
+    assert written["quarantine"] == jobs.feed_quarantine(spark, tables(SF)).count()
+    assert written["latest_onset_curve"] == jobs.latest_onset_curve(spark, tables(SF)).count()
+    again = {r.product: r.rows for r in jobs.daily_refresh(spark, tables(SF), out).collect()}
+    assert again == written
