@@ -36,10 +36,15 @@ def connected_labels(edges: DataFrame, node: str = "location_id", via: str = "pl
 
 
 def location_identity_groups(places: DataFrame) -> DataFrame:
-    """location_id, group_id, group_size and number of distinct places per code."""
-    groups = connected_labels(places)
+    """location_id, group_id, group_size and number of distinct places per code.
+
+    The distinct (code, place) pairs are checkpointed once, so the feed is
+    read a single time however many rounds the propagation takes.
+    """
+    pairs = cut_lineage(places.select("location_id", "place").distinct())
+    groups = connected_labels(pairs)
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    per_loc = places.groupBy("location_id").agg(F.countDistinct("place").alias("places"))
+    per_loc = pairs.groupBy("location_id").agg(F.count(F.lit(1)).alias("places"))
     return (groups.join(sizes, "group_id").join(per_loc, "location_id")
             .select("location_id", "group_id", F.col("group_size").cast("bigint"),
                     F.col("places").cast("bigint")))
