@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import round_half_even
@@ -58,12 +58,17 @@ def period_comparison(panel: DataFrame, baseline: DataFrame, aliases: DataFrame,
 
 
 def year_over_year(year_totals: DataFrame, years=(2024, 2025, 2026)) -> DataFrame:
-    """Each state's epi-year total against the year before, with glyph and percent change."""
-    cur = year_totals.where(F.col("epi_year").isin(list(years)))
-    prev = year_totals.select("state", (F.col("epi_year") + 1).alias("epi_year"), F.col("cases").alias("base_cases"))
-    joined = cur.join(prev, ["state", "epi_year"], "left")
-    base = F.coalesce(F.col("base_cases"), F.lit(0)).cast("bigint")
-    return joined.select(
+    """Each state's epi-year total against the year before, with glyph and percent change.
+
+    The year before comes from a ``lag`` over each state's few yearly rows,
+    so the totals are computed once rather than joined to themselves.
+    """
+    w = Window.partitionBy("state").orderBy("epi_year")
+    prev = F.when(F.lag("epi_year").over(w) == F.col("epi_year") - 1, F.lag("cases").over(w))
+    rows = year_totals.select("state", "epi_year", "cases", prev.alias("_prev")).where(
+        F.col("epi_year").isin(list(years)))
+    base = F.coalesce(F.col("_prev"), F.lit(0)).cast("bigint")
+    return rows.select(
         title_case("state").alias("state"), F.col("epi_year").cast("int").alias("epi_year"),
         base.alias("base_cases"), F.col("cases").cast("bigint").alias("current_cases"),
         change_indicator(base, "cases").alias("change_indicator"),
