@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources.tables import read_feed_table, read_table
+from ..sources.tables import read_feed_table, read_table, spread_input
 
 
 class Inputs:
     """Lazily read tables of one folder; every property is a plain Parquet scan.
 
     Scans are cheap to declare, and Catalyst prunes their columns and pushes
-    filters into them per job, so nothing here is cached.
+    filters into them per job, so nothing here is cached. The feed and the
+    summary documents, which are parsed row by row in the scan stage, are
+    spread over the cluster's cores when they arrive in fewer files than
+    cores (curve documents are de-duplicated through a shuffle first anyway).
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
@@ -25,7 +28,7 @@ class Inputs:
     @property
     def feed(self) -> DataFrame:
         """The raw report feed, columns bound by name, text columns as text."""
-        return read_feed_table(self.spark, self.tables_dir)
+        return spread_input(read_feed_table(self.spark, self.tables_dir))
 
     @property
     def dimension(self) -> DataFrame:
@@ -50,7 +53,8 @@ class Inputs:
     @property
     def summary_docs(self) -> DataFrame:
         """Landed summary documents."""
-        return self.table("summary_docs").select("doc_id", "fetched_at", "source", "http_status", "payload")
+        return spread_input(self.table("summary_docs").select("doc_id", "fetched_at", "source", "http_status",
+                                                              "payload"))
 
     @property
     def curve_docs(self) -> DataFrame:
