@@ -60,3 +60,13 @@ def test_percent_change_and_glyphs(spark):
     got = [tuple(r) for r in df.select(percent_change("b", "c"), change_indicator("b", "c")).collect()]
     assert got == [(-97.6562, "▼"), (None, "▲"), (None, "➝"), (0.0, "➝"), (-50.0, "▼"), (66.6667, "▲"),
                    (None, None)]
+
+
+def test_spread_input_only_spreads_few_partitions(spark):
+    from epipanel.sources.tables import spread_input
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert spread_input(one).rdd.getNumPartitions() == cores
+    many = spark.range(100).repartition(cores * 2)
+    assert spread_input(many).rdd.getNumPartitions() == cores * 2
+    assert sorted(r.id for r in spread_input(one).collect()) == list(range(100))
