@@ -20,6 +20,7 @@ from ..operators import checks, cleaning, comparison, curves, entities, feed_sta
 from ..operators import forecasting, graphs, vintages
 from ..operators.calendar import CURRENT_YEAR_END, CURRENT_YEAR_START, DEFAULT_AS_OF, WEEK
 from ..sources import sinks
+from ..sources.documents import read_optional_documents
 from ..sources.store import CommittedTable, run_folder
 from ..streaming.cells import PanelStore, refresh_panel
 from .inputs import Inputs
@@ -526,3 +527,28 @@ def daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+# Landed document folders ------------------------------------------------------
+
+def _landed(spark: SparkSession, folder: str, source: str, pattern: str) -> DataFrame:
+    """Landed files as document rows: every file that landed counts as fetched (status 200)."""
+    docs = read_optional_documents(spark, folder, pattern)
+    return docs.select("doc_id", "fetched_at", F.lit(source).alias("source"), F.lit(200).alias("http_status"),
+                       "payload")
+
+
+def landed_summary_metrics(spark: SparkSession, folder: str, source: str = "landed",
+                           pattern: str = "*.json") -> DataFrame:
+    """Summary metrics straight from a folder of landed JSON files, keyed by file path.
+
+    A missing folder gives no rows, and files that are not JSON objects give
+    no metrics; neither stops the run.
+    """
+    return metrics.summary_metrics(metrics.parse_summary_documents(_landed(spark, folder, source, pattern)))
+
+
+def landed_onset_curve(spark: SparkSession, folder: str, source: str = "landed",
+                       pattern: str = "*.json") -> DataFrame:
+    """Onset curve rows straight from a folder of landed curve files, keyed by file path."""
+    return curves.onset_curve(curves.parse_curve_documents(_landed(spark, folder, source, pattern)))

@@ -193,3 +193,20 @@ def test_daily_refresh_writes_every_output(spark, tmp_path):
     assert written["latest_onset_curve"] == jobs.latest_onset_curve(spark, tables(SF)).count()
     again = {r.product: r.rows for r in jobs.daily_refresh(spark, tables(SF), out).collect()}
     assert again == written
+
+
+def test_landed_document_folders(spark, tmp_path):
+    # Made-up landed files: a summary object, a truncated file and a nested curve file.
+    (tmp_path / "summary").mkdir()
+    (tmp_path / "summary" / "a.json").write_text('{"Total_Cases ": "242", "cases_hospitalized": "12% (29 of 242)"}')
+    (tmp_path / "summary" / "b.json").write_text('{"total_cases": 5')
+    (tmp_path / "curves" / "2025").mkdir(parents=True)
+    (tmp_path / "curves" / "2025" / "c.json").write_text(
+        '{"data": [{"Week Start": "2025-01-05", "cases": "3"}, {"Week Start": "2025-01-12", "cases": 4.9}]}')
+    got = {(r.doc_id, r.metric): r.value for r in jobs.landed_summary_metrics(spark, str(tmp_path / "summary")).collect()}
+    assert got == {("a.json", "total_cases"): 242.0, ("a.json", "hospitalized_cases"): 29.0,
+                   ("a.json", "hospitalized_pct"): 0.12}
+    rows = sorted((r.doc_id, r.mmwr_week_start, r.cases)
+                  for r in jobs.landed_onset_curve(spark, str(tmp_path / "curves")).collect())
+    assert rows == [("2025/c.json", _dt.date(2025, 1, 5), 3), ("2025/c.json", _dt.date(2025, 1, 12), 4)]
+    assert jobs.landed_summary_metrics(spark, str(tmp_path / "missing")).count() == 0
