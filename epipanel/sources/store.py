@@ -36,12 +36,15 @@ def shared_folder(spark: SparkSession, *parts: str) -> str:
     a fresh temporary folder of its own, which is then also used as its
     checkpoint directory.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="epipanel-")
-        spark.sparkContext.setCheckpointDir(base)
+    if not sc.getCheckpointDir():
+        # checkpoint() uses the context's folder; make it the configured shared one.
+        sc.setCheckpointDir(base)
     return os.path.join(base, *parts) if parts else base
 
 
