@@ -1,13 +1,12 @@
-"""Connected components of the location-code / place graph.
-
-Location codes and places form a bipartite graph (a code is linked to every
-place it was reported under). Components are found by min-label
-propagation: each round every place takes the smallest label of its codes
-and every code the smallest label of its places. Both steps are grouped
-aggregations with map-side partial minima, so a place shared by many codes
-or a code with many rows is reduced before its shuffle. Each round is
-checkpointed to the shared checkpoint folder, so the plan stays one round
-long and a lost executor only repeats the current round.
+"""Connected components of links between ids, and the location codes that denote one place.
+
+Components come from alternating star steps. The large step links each
+neighbour above a node to the smallest id next to that node, the small step
+links a node and its neighbours below it to the smallest of them. Every step
+shortens chains, so the number of rounds grows with the logarithm of the
+longest chain. Minima are aggregated before their shuffle, so an id with very
+many links is reduced first. Each round is checkpointed to the shared folder:
+the plan stays one round long and a lost executor only repeats that round.
 """
 
 from __future__ import annotations
@@ -18,28 +17,47 @@ from pyspark.sql import functions as F
 from .lineage import cut_lineage
 
 
-def connected_labels(edges: DataFrame, node: str = "location_id", via: str = "place",
-                     max_rounds: int = 1000) -> DataFrame:
-    """Per ``node``: the smallest ``node`` of its component (``group_id``)."""
-    pairs = cut_lineage(edges.select(node, via).distinct())
-    labels = pairs.groupBy(node).agg(F.min(node).alias("label"))
-    for _ in range(max_rounds):
-        via_label = pairs.join(labels, node).groupBy(via).agg(F.min("label").alias("label"))
-        new = (pairs.join(via_label, via).groupBy(node).agg(F.min("label").alias("new_label")))
-        step = cut_lineage(labels.join(new, node).select(
-            node, F.least("label", "new_label").alias("label"),
-            (F.col("new_label") < F.col("label")).alias("_changed")))
-        labels = step.select(node, "label")
-        if step.where("_changed").isEmpty():
+def component_labels(links: DataFrame, a: str, b: str) -> DataFrame:
+    """Per id in ``links``: ``node`` and the smallest id of its component (``component``).
+
+    ``a`` and ``b`` are the linked columns; direction and repeated links do
+    not matter. A link of an id with itself makes it a component of its own;
+    links with a null end are ignored.
+    """
+    given = cut_lineage(links.select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"))
+                        .where(F.col(a).isNotNull() & F.col(b).isNotNull()).distinct())
+    stars, before = given.where("low < high"), None
+    while True:
+        ends = stars.select(F.col("high").alias("node"), F.col("low").alias("other")).unionByName(
+            stars.select(F.col("low").alias("node"), F.col("high").alias("other")))
+        heads = ends.groupBy("node").agg(F.least(F.min("other"), "node").alias("head"))
+        large = (ends.where("other > node").join(heads, "node")
+                 .select(F.col("head").alias("low"), F.col("other").alias("high")).distinct())
+        least = large.groupBy("high").agg(F.min("low").alias("head"))
+        below = large.join(least, "high")
+        stars = cut_lineage(below.select(F.col("head").alias("low"), "high").unionByName(
+            below.where("low > head").select(F.col("head").alias("low"), F.col("low").alias("high"))).distinct())
+        now = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("low", "high"))).first()
+        if now == before:
             break
-    return labels.select(node, F.col("label").alias("group_id"))
+        before = now
+    labels = stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    heads = given.join(labels, F.col("low") == F.col("node"), "left_anti").select("low").distinct()
+    return labels.unionByName(heads.select(F.col("low").alias("node"), F.col("low").alias("component")))
+
+
+def connected_labels(pairs: DataFrame, node: str = "location_id", via: str = "place") -> DataFrame:
+    """Per ``node``: the smallest ``node`` linked to it through shared values of ``via`` (``group_id``)."""
+    firsts = pairs.groupBy(via).agg(F.min(node).alias("_first"))
+    links = pairs.join(firsts, via).select(node, "_first")
+    return component_labels(links, node, "_first").select(F.col("node").alias(node), F.col("component").alias("group_id"))
 
 
 def location_identity_groups(places: DataFrame) -> DataFrame:
     """location_id, group_id, group_size and number of distinct places per code.
 
     The distinct (code, place) pairs are checkpointed once, so the feed is
-    read a single time however many rounds the propagation takes.
+    read a single time however many rounds the grouping takes.
     """
     pairs = cut_lineage(places.select("location_id", "place").distinct())
     groups = connected_labels(pairs)
