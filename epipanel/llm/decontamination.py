@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import read_table
+from .joins import without
 from .ngram_join import text_batches, type_of
 from .shingles import PUNCTUATED, hash_shingles, hash_words
 
@@ -163,8 +164,7 @@ def find_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with their columns."""
-    found = find_items(docs, items, id_column).select(id_column).distinct()
-    return docs.join(found, id_column, "left_anti").select(docs.columns)
+    return without(docs, find_items(docs, items, id_column), id_column)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

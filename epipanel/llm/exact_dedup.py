@@ -18,9 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import read_table, run_folder
-
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from .joins import narrow, without
+
+# State on disk, without space reserved ahead: a shuffle has many small stores.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 BLANKS = "[\\x20\\x09-\\x0D]+"
 
 
@@ -44,16 +49,15 @@ def stream_digests(spark: SparkSession, landed: str, state: str) -> DataFrame:
     rows = spark.readStream.schema(spark.read.parquet(landed).schema).parquet(landed)
     entries = rows.groupBy("_digest").agg(F.min(F.struct("_id", "_row")).alias("_keep"),
                                           F.count(F.lit(1)).alias("_copies"))
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
     try:
+        for name, value in STATE_SETTINGS.items():
+            spark.conf.set(name, value)
         (entries.writeStream.format("noop").outputMode("update").option("checkpointLocation", state)
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     stored = spark.read.format("statestore").load(state)
     # The value holds the aggregation buffers in the order of the aggregates.
     keep, copies = stored.schema["value"].dataType.names
@@ -61,15 +65,11 @@ def stream_digests(spark: SparkSession, landed: str, state: str) -> DataFrame:
                          F.col("value")[copies].alias("_copies"))
 
 
-def mark_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    digest=sha256) -> DataFrame:
-    """Every row of ``docs`` with ``keep_id``, ``group_size``, ``kept`` and ``text_digest``.
+def land_and_group(docs: DataFrame, id_column: str, text_column: str, digest) -> tuple[DataFrame, DataFrame]:
+    """The landed rows (columns of ``docs``, ``_id``, ``_row``, ``_digest``) and the groups of repeated texts.
 
-    Rows are equal when their normalised texts are. Of equal rows the one with
-    the smallest id stays (a null id sorts first; of rows that also share the
-    id, exactly one stays). Null and empty texts are equal to each other.
-    Columns of ``docs`` with one of the four added names are replaced; an empty
-    table gives an empty result. ``digest`` maps a text column to its digest.
+    The second table has one row per landed row whose text occurs more than
+    once: ``_row``, the ``_group`` that stays (``_id``, ``_row``) and its ``_size``.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "exact-dedup")
@@ -77,21 +77,36 @@ def mark_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                        "_digest": digest(normalised(F.col(text_column)))})
      .write.parquet(f"{folder}/landed"))
     landed = spark.read.parquet(f"{folder}/landed")
-    entries = stream_digests(spark, f"{folder}/landed", f"{folder}/state")
+    entries = stream_digests(spark, f"{folder}/landed", f"{folder}/state").where("_copies > 1")
 
-    found = landed.join(entries, "_digest")
-    hits = found.where("_copies > 1").select("_digest", "_id", "_row", "_keep",
-                                             normalised(F.col(text_column)).alias("_text"))
+    # Only texts that were hit leave their task.
+    (landed.select("_digest", "_id", "_row", text_column).join(narrow(entries), "_digest")
+     .select("_digest", "_id", "_row", "_keep", normalised(F.col(text_column)).alias("_text"))
+     .write.parquet(f"{folder}/hits"))
+    hits = spark.read.parquet(f"{folder}/hits")
     firsts = hits.where("_row = _keep._row").select("_digest", F.col("_text").alias("_first"))
     # Equal texts share the empty variant; a text that only shares the digest is a variant of its own.
     (hits.join(firsts, "_digest")
-     .select("_digest", "_id", "_row", F.when(F.col("_text") != F.col("_first"), F.col("_text")).alias("_variant"))
+     .select("_digest", "_id", "_row",
+             F.when(F.col("_text") == F.col("_first"), F.lit("")).otherwise(F.col("_text")).alias("_variant"))
      .write.parquet(f"{folder}/checked"))
-    checked = spark.read.parquet(f"{folder}/checked").withColumn("_variant", F.coalesce("_variant", F.lit("")))
+    checked = spark.read.parquet(f"{folder}/checked")
     groups = checked.groupBy("_digest", "_variant").agg(F.min(F.struct("_id", "_row")).alias("_group"),
                                                         F.count(F.lit(1)).alias("_size"))
-    copies = checked.join(groups, ["_digest", "_variant"]).select("_row", "_group", "_size")
+    return landed, checked.join(groups, ["_digest", "_variant"]).select("_row", "_group", "_size")
+
 
+def mark_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                    digest=sha256) -> DataFrame:
+    """Every row of ``docs`` with ``keep_id``, ``group_size``, ``kept`` and ``text_digest``.
+
+    Rows are equal when their normalised texts are. Of equal rows the one with
+    the smallest id stays (a null id sorts first; of rows that also share the
+    id, exactly one stays). Null and empty texts are equal to each other.
+    Columns of ``docs`` with one of the four added names are replaced; an empty
+    table gives an empty result. ``digest`` maps a text column to its digest.
+    """
+    landed, copies = land_and_group(docs, id_column, text_column, digest)
     added = {"keep_id": F.when(F.col("_size").isNull(), F.col("_id")).otherwise(F.col("_group._id")),
              "group_size": F.coalesce("_size", F.lit(1).cast("long")),
              "kept": F.coalesce(F.col("_row") == F.col("_group._row"), F.lit(True)),
@@ -102,8 +117,8 @@ def mark_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with the columns of ``docs``."""
-    marked = mark_duplicates(docs.withColumn("_all", F.struct("*")), id_column, text_column)
-    return marked.where("kept").select("_all.*")
+    landed, copies = land_and_group(docs, id_column, text_column, sha256)
+    return without(landed, copies.where("_row != _group._row"), "_row").select(docs.columns)
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

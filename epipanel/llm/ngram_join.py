@@ -33,12 +33,12 @@ from pyspark.sql import functions as F
 
 from ..operators.graphs import component_labels
 from ..sources import read_table, run_folder
+from .joins import narrow, without
 from .shingles import shingle_sets
 
 CELL_BITS, BLOCK_BITS = 22, 16
 LEAF, FAN = 16, 8
 TILE_DOCS, TILE_SHINGLES = 4096, 4_000_000
-BROADCAST_ROWS = 1_000_000
 
 
 def text_batches(batches: Iterator[pa.RecordBatch], most_chars: int = 4_000_000) -> Iterator[tuple[list, list]]:
@@ -289,8 +289,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                        .join(classes.select("id", "n"), "id"), "clusters")
     sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("load"))
     members = tiled(clusters.drop("n"), sizes, "cluster")
-    few = clusters.count() <= BROADCAST_ROWS
-    texts = given.join(F.broadcast(members) if few else members, "id").dropDuplicates(["id", "cluster", "low", "high"])
+    texts = given.join(narrow(members), "id").dropDuplicates(["id", "cluster", "low", "high"])
 
     def verify(rows: list[tuple]) -> list[tuple]:
         ids, held = zip(*rows)
@@ -309,8 +308,7 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
                          similarity: float = 0.8) -> DataFrame:
     """The rows of ``docs`` whose id is the smallest of its group of near duplicates, with their columns."""
     groups = near_duplicates(docs, id_column, text_column, words, similarity)
-    dropped = groups.where(F.col("component_id") != F.col(id_column)).select(id_column).distinct()
-    return docs.join(dropped, id_column, "left_anti").select(docs.columns)
+    return without(docs, groups.where(F.col("component_id") != F.col(id_column)), id_column)
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
