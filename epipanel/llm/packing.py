@@ -13,7 +13,8 @@ is shuffled, and a repeated task gives the same windows again.
 from __future__ import annotations
 
 import os
-import re
+from array import array
+from base64 import b64decode
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -25,46 +26,21 @@ from pyspark.sql import functions as F
 
 from ..sources import read_table
 
-# White space next to a space: there the tokenizer's words don't begin at every space.
-UNEVEN = re.compile(r" \s|\s | $")
-KNOWN_WORDS = 400_000
-PIECES = ("start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+# How the byte-level vocabulary splits a text before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-class WordEncoder:
-    """Token ids of whole texts, as packed unsigned 32-bit little-endian integers.
+def load_encoding(path: str):
+    """The byte-level encoding in a file of ranks: a base64 token and its id on each line.
 
-    Byte-level tokenizers split a text before each space that follows a
-    character and precedes one, so words are encoded once and remembered; texts
-    with other runs of white space are encoded as a whole. Strings that look
-    like special tokens are ordinary text.
+    It has no special tokens, so strings that look like them are ordinary text.
     """
+    import tiktoken
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            if UNEVEN.search(text):
-                yield self.encode_all([text])[0]
-                continue
-            first, *rest = text.split(" ")
-            words = [first, *[f" {w}" for w in rest]]
-            if new := [w for w in set(words) if w not in self.known]:
-                if len(self.known) > KNOWN_WORDS:
-                    self.known.clear()
-                    new = list(set(words))
-                self.known.update(zip(new, self.encode_all(new)))
-            yield b"".join([self.known[w] for w in words])
+    with open(path, "rb") as lines:
+        ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 class CapacityTree:
@@ -161,7 +137,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_i
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(tokenizer_path)
+        encoding = load_encoding(tokenizer_path)
         sequence = TaskContext.get().partitionId() << 33
         held: list[tuple[object, bytes]] = []
         tokens = 0
@@ -193,10 +169,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_i
         types = None
         for batch in batches:
             types = types or [batch.schema.field(0).type, *[pa.binary() if n == "ids" else pa.int64() for n in names[1:]]]
-            ids_of = encode([t or "" for t in batch.column(1).to_pylist()])
-            for name, ids in zip(batch.column(0).to_pylist(), ids_of):
-                held.append((name, ids + end))
-                tokens += len(ids) // 4 + 1
+            for name, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                ids = encoding.encode_ordinary(text or "")
+                held.append((name, array("I", ids).tobytes() + end))
+                tokens += len(ids) + 1
                 if tokens >= batch_tokens:
                     yield from flush()
         if held:
@@ -207,7 +183,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_i
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document packed into windows of 1024 tokens; per piece its place and the checksum of its ids."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     packed = pack_documents(read_table(spark, tables_dir, "documents"), path)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset")
