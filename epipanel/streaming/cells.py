@@ -66,7 +66,8 @@ def refresh_panel(store: PanelStore, feed: DataFrame, dimension: DataFrame, alia
 
     Without ``cutoff`` the run takes every newer row and commits the latest
     publication time it saw. Rows at or before the committed cutoff are never
-    read again, and a run that stops before its commit is simply repeated.
+    read again, a run whose cutoff is not newer changes nothing, and a run that
+    stops before its commit is simply repeated. Returns the stored version.
     """
     last = store.table.latest_commit()
     since = last["cutoff"] if last else None
@@ -75,4 +76,11 @@ def refresh_panel(store: PanelStore, feed: DataFrame, dimension: DataFrame, alia
         rows = rows.where(F.col("update_ts") <= F.lit(cutoff))
     else:
         cutoff = rows.agg(F.max("update_ts")).first()[0] or since
+    if since is not None and _naive(cutoff) <= _naive(since):
+        return last["version"]
     return store.add(rows, dimension, aliases, cutoff=cutoff)
+
+
+def _naive(moment: _dt.datetime) -> _dt.datetime:
+    """The moment in local time without a zone, as Spark returns timestamps."""
+    return moment.astimezone().replace(tzinfo=None) if moment.tzinfo else moment

@@ -44,8 +44,11 @@ def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
     batch = inp.feed.where(F.col("update_ts") < F.lit(SPLIT))
     store.add(batch, inp.dimension, inp.aliases, batch_id=0)
     once = _rows(store.panel(inp.dimension, inp.aliases))
-    assert stream._already_committed(store.table, 0)
-    assert not stream._already_committed(store.table, 1)
+    # The same rows under a fresh stream checkpoint come as batch 0 again.
+    landing = str(tmp_path / "landing")
+    batch.write.parquet(landing)
+    stream.start_panel_stream(stream.read_feed_stream(spark, landing, 1000), store, inp.dimension, inp.aliases,
+                              str(tmp_path / "checkpoint")).awaitTermination()
     assert once == _rows(store.panel(inp.dimension, inp.aliases))
 
 
@@ -61,3 +64,16 @@ def test_incremental_refresh_does_not_depend_on_the_split(spark, tmp_path):
     want = _rows(jobs.weekly_panel(spark, tables(SF)))
     assert _rows(a.panel(inp.dimension, inp.aliases)) == want
     assert _rows(b.panel(inp.dimension, inp.aliases)) == want
+
+
+def test_refresh_restarted_on_its_store_counts_once(spark, tmp_path):
+    root, inp = str(tmp_path / "cells"), Inputs(spark, tables("sf0.001"))
+    want = _rows(jobs.weekly_panel(spark, tables("sf0.001")))
+    store = PanelStore(spark, root)
+    for cutoff in jobs.REFRESH_CUTOFFS[:2]:  # the first run stops after two cut-offs
+        refresh_panel(store, inp.feed, inp.dimension, inp.aliases, cutoff=cutoff)
+    for _ in range(2):
+        assert _rows(jobs.incremental_panel_refresh(spark, tables("sf0.001"), root)) == want
+    newest = store.table.latest_commit()
+    refresh_panel(store, inp.feed, inp.dimension, inp.aliases, cutoff=SPLIT)
+    assert store.table.latest_commit() == newest
