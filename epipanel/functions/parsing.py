@@ -102,3 +102,9 @@ def round_half_even(x, places: int = 4) -> Column:
     """Round to ``places`` decimals with ties to even (NumPy's rule)."""
     scale = float(10 ** places)
     return F.rint(_col(x) * scale) / scale
+
+
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value: nothing may follow it, and strings need double quotes."""
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(values) == 1, F.lit(False))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.arrays import let
 from ..functions.epiweek import utc_date
-from ..functions.parsing import numerator, percent_share, strict_integer
+from ..functions.parsing import is_json, numerator, percent_share, strict_integer
 from ..functions.text import normalize_key, strip_blanks
 
 ENTRY_TYPE = "array<struct<pos:int,raw_key:string,key:string,kind:string,value_text:string>>"
@@ -52,7 +52,7 @@ DEFAULT_RULES = MetricRules()
 def payload_status(http_status: Column, payload: Column, object_only: bool = True) -> Column:
     """unavailable / invalid / not_object / ok for one landed JSON document."""
     first = F.substring(strip_blanks(payload), 1, 1)
-    valid = F.get_json_object(payload, "$").isNotNull()
+    valid = is_json(payload)
     status = (F.when((http_status != 200) | http_status.isNull() | payload.isNull(), "unavailable")
               .when(~valid, "invalid"))
     if object_only:
@@ -219,23 +219,23 @@ def summary_metric_history(parsed: DataFrame) -> DataFrame:
     return best.select("source", "metric", "fetch_day", "b.value", "b.doc_id")
 
 
-def metric_column_order(metrics: DataFrame) -> list[str]:
-    """Metric names in order of first write (smallest ordinal, then first document)."""
-    names = (metrics.groupBy("metric").agg(F.min("ordinal").alias("first_ordinal"),
-                                          F.min("doc_id").alias("first_doc"))
-             .orderBy("first_ordinal", "first_doc", "metric"))
-    return [r["metric"] for r in names.select("metric").collect()]
+def metric_column_order(parsed: DataFrame) -> list[str]:
+    """Metric names in order of first write: by fetch time, then document, then place in the document."""
+    writes = parsed.where(F.col("status") == "ok").select("fetched_at", "doc_id", F.posexplode("metrics").alias("at", "m"))
+    names = writes.groupBy(F.col("m.metric").alias("metric")).agg(F.min(F.struct("fetched_at", "doc_id", "at")).alias("first"))
+    return [r["metric"] for r in names.orderBy("first").select("metric").collect()]
 
 
-def summary_metrics_wide(parsed: DataFrame, rules: MetricRules = DEFAULT_RULES) -> DataFrame:
+def summary_metrics_wide(parsed: DataFrame, rules: MetricRules = DEFAULT_RULES,
+                         names: list[str] | None = None) -> DataFrame:
     """One row per usable document, one column per metric in order of first write.
 
-    The column list is the (small) set of distinct metric names, read before
-    the projection; each document's metrics become a map inside its own row,
+    ``names`` states the metric columns; without it they are the metric names
+    found, read before the projection. Each document's metrics become a map inside its own row,
     so the widening is a projection with no shuffle. Counts are BIGINT,
     shares DOUBLE.
     """
-    names = metric_column_order(summary_metrics(parsed))
+    names = metric_column_order(parsed) if names is None else names
     usable = parsed.where(F.col("status") == "ok").select(
         "doc_id", "source", "fetched_at",
         F.map_from_arrays(F.transform("metrics", lambda m: m["metric"]),

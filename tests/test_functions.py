@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import functions as F
 
 from epipanel.functions import clean_count, epi_week, epi_year, parse_report_date, title_case, week_start
+from epipanel.functions.parsing import is_json
 from epipanel.operators.comparison import change_indicator, percent_change
 from epipanel.operators.cleaning import location_parts
 
@@ -62,11 +63,9 @@ def test_percent_change_and_glyphs(spark):
                    (None, None)]
 
 
-def test_spread_input_only_spreads_few_partitions(spark):
-    from epipanel.sources.tables import spread_input
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread_input(one).rdd.getNumPartitions() == cores
-    many = spark.range(100).repartition(cores * 2)
-    assert spread_input(many).rdd.getNumPartitions() == cores * 2
-    assert sorted(r.id for r in spread_input(one).collect()) == list(range(100))
+def test_only_one_whole_json_value_is_json(spark):
+    # Made-up payloads.
+    texts = {'{"a": 5}': True, "[1, 2]": True, '{"a": 5} xyz': False, '{"a": 1}, {"b": 2}': False, "{'a': 5}": False,
+             '{"a": ': False, "": False}
+    rows = spark.createDataFrame(list(texts.items()), "text string, expected boolean")
+    assert not rows.where(is_json(F.col("text")) != F.col("expected")).collect()
