@@ -77,15 +77,3 @@ def read_baseline(spark: SparkSession, path: str, names=("state", "base_cases"),
     """Read a headerless separated baseline file of (name, count) rows."""
     schema = T.StructType([T.StructField(names[0], T.StringType()), T.StructField(names[1], T.LongType())])
     return spark.read.csv(path, schema=schema, sep=sep, header=False)
-
-
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it yields fewer partitions than cores.
-
-    A large table arrives in many file splits and is left as it is. A table
-    stored as one or a few unsplittable files would otherwise be parsed by as
-    many tasks as files, so it is redistributed round-robin first. The
-    partition count comes from planning the scan; no data is read.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
