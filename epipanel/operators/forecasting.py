@@ -22,24 +22,19 @@ from ..functions.epiweek import next_vintage
 from .calendar import CURRENT_YEAR_END, CURRENT_YEAR_START, WEEK, grid_week_bounds
 from .lineage import cut_lineage
 
-# Lags (in weekly vintages) that the triangle models; the feed's late reports
-# arrive within about 400 days, so 60 weekly vintages cover them.
-MAX_LAG = 60
-
 
 def published_rows(conformed: DataFrame, dimension: DataFrame, cutoff: _dt.date) -> DataFrame:
     """Rows of known jurisdictions published before ``cutoff``: week, lag and cases.
 
     The lag of a row is the number of vintages after the week's first one
-    (the week's Sunday + 7) at which it is first published. Rows beyond
-    ``MAX_LAG`` (mostly mistyped, far-past report dates) are left out.
+    (the week's Sunday + 7) at which it is first published, however late.
     """
     known = conformed.join(dimension.select("state").distinct(), "state", "left_semi")
     appears = F.greatest(next_vintage("update_ts"), F.date_add(F.col(WEEK), 7))
     lag = (F.datediff(appears, F.col(WEEK)) / 7 - 1).cast("int")
     return (known.where(F.col(WEEK).isNotNull() & (F.col(WEEK) <= F.lit(cutoff - _dt.timedelta(days=7))))
             .select(WEEK, appears.alias("_appears"), lag.alias("lag"), "cases")
-            .where((F.col("_appears") <= F.lit(cutoff)) & (F.col("lag") <= MAX_LAG))
+            .where(F.col("_appears") <= F.lit(cutoff))
             .select(WEEK, "lag", "cases"))
 
 
@@ -70,7 +65,8 @@ def late_median(counts: DataFrame) -> DataFrame:
 
 def development_factors(triangle: DataFrame, cutoff: _dt.date, measure: str = "reports") -> DataFrame:
     """lag, factor: ratio of cumulative ``measure`` at lag + 1 to lag over weeks observed at both."""
-    lags = F.sequence(F.lit(0), F.lit(MAX_LAG))
+    # A week has as many lags as vintages have passed since it, so old weeks hold its latest reports.
+    lags = F.sequence(F.lit(0), F.greatest(F.floor(F.datediff(F.lit(cutoff), F.col(WEEK)) / 7).cast("int") - 1, F.lit(0)))
     weeks = triangle.select(WEEK).distinct().select(WEEK, F.explode(lags).alias("lag"))
     dense = weeks.join(triangle, [WEEK, "lag"], "left")
     w = Window.partitionBy(WEEK).orderBy("lag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -102,7 +98,9 @@ def nowcast(conformed: DataFrame, dimension: DataFrame, aliases: DataFrame, cuto
     # One pass over the feed; the model then works on this small checkpointed table.
     counts = cut_lineage(value_counts(published_rows(conformed, dimension, cutoff)))
     tri = reporting_triangle(counts)
-    factors = development_factors(tri, cutoff, "reports")
+    # Of weeks before the feed began only late rows are known, which would distort the factors.
+    begun = counts.agg(F.min(F.date_add(WEEK, (F.col("lag") * 7).cast("int"))).alias("begun")).select("begun").scalar()
+    factors = development_factors(tri.where(F.col(WEEK) >= begun), cutoff, "reports")
     # Product of the factors from each lag to the end, as a sum of logs.
     tail = Window.orderBy(F.col("lag").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     remaining = factors.select("lag", F.exp(F.sum(F.log("factor")).over(tail)).alias("remaining"))
@@ -124,35 +122,30 @@ def nowcast(conformed: DataFrame, dimension: DataFrame, aliases: DataFrame, cuto
 
 
 def forecast(conformed: DataFrame, dimension: DataFrame, aliases: DataFrame, cutoff: _dt.date,
-             horizon: int = 4, history_weeks: int = 8, z: float = 1.645) -> DataFrame:
-    """Log-linear trend forecast of national weekly cases for ``horizon`` weeks from ``cutoff``.
-
-    The trend is fitted to ln(1 + nowcast) of the ``history_weeks`` weeks
-    before the cut-off, so incomplete recent weeks do not bend it down. The
-    interval is the usual regression prediction interval at ``z`` standard
-    errors, transformed back. Returns mmwr_week_start, forecast, lower, upper.
+             horizon: int = 4, start=CURRENT_YEAR_START, end=CURRENT_YEAR_END) -> DataFrame:
+    """Forecast of national weekly cases for ``horizon`` weeks from ``cutoff``, with 95 % intervals.
+
+    The level is the median of the last four nowcast weeks on a log scale, so
+    a single huge report does not move it. The interval comes from how far
+    weeks of the whole curve lay from the level known as many weeks before.
+    Returns mmwr_week_start, forecast, lower, upper; without any nowcast week
+    there is nothing to forecast from and the result is empty.
     """
-    spark = conformed.sparkSession
-    recent = nowcast(conformed, dimension, aliases, cutoff, history_weeks)
-    x = (F.datediff(F.col(WEEK), F.lit(cutoff)) / 7).cast("double")
-    y = F.log1p("nowcast")
-    fit = recent.select(x.alias("x"), y.alias("y")).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mx"), F.avg("y").alias("my"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx_raw"), F.sum(F.col("x") * F.col("y")).alias("sxy_raw"),
-        F.sum(F.col("y") * F.col("y")).alias("syy_raw"))
-    sxx = F.col("sxx_raw") - F.col("n") * F.col("mx") * F.col("mx")
-    sxy = F.col("sxy_raw") - F.col("n") * F.col("mx") * F.col("my")
-    syy = F.col("syy_raw") - F.col("n") * F.col("my") * F.col("my")
-    slope = F.when(sxx > 0, sxy / sxx).otherwise(F.lit(0.0))
-    coef = fit.select("n", "mx", "my", sxx.alias("sxx"), slope.alias("b"),
-                      F.sqrt(F.greatest((syy - slope * sxy) / F.greatest(F.col("n") - 2, F.lit(1)),
-                                        F.lit(0.0))).alias("s"))
-    n, mx, my, sxx_c, b, s = (coef.select(c).scalar() for c in ("n", "mx", "my", "sxx", "b", "s"))
-    ahead = spark.range(horizon).select(F.date_add(F.lit(cutoff), (F.col("id") * 7).cast("int")).alias(WEEK),
-                                        F.col("id").cast("double").alias("x"))
-    yhat = my + b * (F.col("x") - mx)
-    se = s * F.sqrt(1 + 1 / n + F.when(sxx_c > 0, (F.col("x") - mx) ** 2 / sxx_c).otherwise(F.lit(0.0)))
-    return ahead.select(
-        WEEK, F.greatest(F.expm1(yhat), F.lit(0.0)).alias("forecast"),
-        F.greatest(F.expm1(yhat - z * se), F.lit(0.0)).alias("lower"),
-        F.greatest(F.expm1(yhat + z * se), F.lit(0.0)).alias("upper"))
+    curve = nowcast(conformed, dimension, aliases, cutoff, (cutoff - start).days // 7 + 1, start, end)
+    last_four = Window.orderBy(WEEK).rowsBetween(-3, 0)  # one row per week of the year
+    known = F.sort_array(F.collect_list("y").over(last_four))
+    middle = (known[F.floor((F.size(known) - 1) / 2).cast("int")] + known[F.floor(F.size(known) / 2).cast("int")]) / 2
+    levels = cut_lineage(curve.select(WEEK, F.log1p("nowcast").alias("y")).withColumn("level", middle))
+    ahead = levels.select(F.col(WEEK).alias("_from"), "level", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
+    ahead = ahead.withColumn(WEEK, F.date_add("_from", F.col("h") * 7))
+    errors = (ahead.join(levels.select(WEEK, "y"), WEEK).groupBy("h")
+              .agg(F.sort_array(F.collect_list(F.col("y") - F.col("level"))).alias("e")))  # one per week at most
+    latest = ahead.where(F.col("_from") == levels.agg(F.max(WEEK).alias("w")).select("w").scalar())
+    # Ranks among n past errors that a new error exceeds on either side with a chance of 2.5 % at most.
+    n = F.size("e")
+    ranks = F.greatest(F.floor((n + 1) * 0.025), F.lit(1)), F.least(F.ceil((n + 1) * 0.975), n)
+    low, high = (F.coalesce(F.try_element_at("e", r.cast("int")), F.lit(0.0)) for r in ranks)
+    return latest.join(errors, "h", "left").select(
+        WEEK, F.expm1("level").alias("forecast"),
+        F.greatest(F.expm1(F.col("level") + F.least(low, F.lit(0.0))), F.lit(0.0)).alias("lower"),
+        F.expm1(F.col("level") + F.greatest(high, F.lit(0.0))).alias("upper"))

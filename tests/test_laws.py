@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from epipanel.operators import entities, graphs
+from epipanel.operators import entities, forecasting, graphs
 from epipanel.plans import jobs
 from epipanel.sources import sinks
 
@@ -112,6 +112,30 @@ def test_nowcast_acceptance(spark):
     assert err_now <= err_pub
 
 
+def test_very_late_rows_reach_the_nowcast_model(spark):
+    known = spark.createDataFrame([("A", "AA")], "state string, code string")
+    # A made-up row published 100 weeks after its week.
+    row = (_dt.date(2023, 1, 1), _dt.datetime(2024, 12, 1), "A", 3)
+    rows = spark.createDataFrame([row], "mmwr_week_start date, update_ts timestamp, state string, cases long")
+    assert [r.lag > 60 for r in forecasting.published_rows(rows, known, _dt.date(2025, 1, 5)).collect()] == [True]
+
+
+def test_forecast_covers_most_past_weeks_with_useful_intervals(spark):
+    final = {r.mmwr_week_start: r.cases for r in jobs.report_curve(spark, tables(SF)).collect()}
+    rows = [r for cutoff in ("2025-06-29", "2025-08-31", "2025-11-02")
+            for r in jobs.weekly_case_forecast(spark, tables(SF), cutoff).collect()]
+    assert len(rows) == 12 and all(0 <= r.lower <= r.forecast <= r.upper for r in rows)
+    assert sum(r.lower <= final[r.mmwr_week_start] <= r.upper for r in rows) >= 8
+    assert sorted(r.upper / (r.lower + 1) for r in rows)[6] < 30
+
+
+def test_long_chains_and_shared_places_group_fast(spark):
+    chain = spark.range(3000).select("id", (F.col("id") + 1).alias("next"))
+    star = spark.range(5000, 9000).select("id", F.lit(4999).cast("long").alias("next"))
+    groups = graphs.component_labels(chain.unionByName(star), "id", "next").groupBy("component").count().collect()
+    assert {tuple(r) for r in groups} == {(0, 3001), (4999, 4001)}
+
+
 def test_vintage_laws(spark):
     changes = jobs.vintage_changes(spark, tables(SF)).collect()
     assert all(r.delta > 0 for r in changes)
