@@ -63,8 +63,8 @@ def finite_decimal(c) -> Column:
 
 
 def truncated_integer(c) -> Column:
-    """``finite_decimal`` truncated toward zero to a BIGINT (NULL if out of range)."""
-    return finite_decimal(c).try_cast("bigint")
+    """``finite_decimal`` truncated toward zero to a BIGINT (NULL if out of range); whole numbers stay exact."""
+    return F.coalesce(strict_integer(c), finite_decimal(c).try_cast("bigint"))
 
 
 def clean_count(c, floor: int | None = 0, default: int = 0) -> Column:
@@ -108,3 +108,33 @@ def is_json(text: Column) -> Column:
     """Whether the whole text is one JSON value: nothing may follow it, and strings need double quotes."""
     values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
     return F.coalesce(F.size(values) == 1, F.lit(False))
+
+
+def mark_strings(text: Column) -> Column:
+    """JSON text in which every string begins with '~' and holds no escapes.
+
+    Read as text, a JSON string and another value can look alike ("[1]" and
+    [1]); in the marked text they differ. Only the kinds of values and their
+    order are kept, not the strings' contents.
+    """
+    return F.regexp_replace(F.regexp_replace(text, r"\\.", "__"), r'"([^"]*)"', r'"~$1"')
+
+
+def json_kind(marked: Column) -> Column:
+    """string, number, boolean, null, array or object, from a value of a marked JSON text."""
+    first = F.substring(marked, 1, 1)
+    return (F.when(marked.isNull(), "null").when(first == "~", "string").when(first == "[", "array")
+            .when(first == "{", "object").when(first.isin("t", "f"), "boolean").otherwise("number"))
+
+
+def json_entries(text: Column) -> Column:
+    """Entries of a JSON object as an array of (key, value, marked), every repeated key included.
+
+    ``value`` is the string itself or the value's compact JSON text; ``marked``
+    is the same value in the marked text. NULL unless ``text`` is an object.
+    """
+    def read(json):
+        return F.map_entries(F.from_json(json, "map<string,string>"))
+
+    return F.zip_with(read(text), read(mark_strings(text)), lambda e, m: F.struct(
+        e["key"].alias("key"), e["value"].alias("value"), m["value"].alias("marked")))

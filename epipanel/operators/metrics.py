@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.arrays import let
 from ..functions.epiweek import utc_date
-from ..functions.parsing import is_json, numerator, percent_share, strict_integer
+from ..functions.parsing import is_json, json_entries, json_kind, numerator, percent_share, strict_integer
 from ..functions.text import normalize_key, strip_blanks
 
 ENTRY_TYPE = "array<struct<pos:int,raw_key:string,key:string,kind:string,value_text:string>>"
@@ -60,32 +60,24 @@ def payload_status(http_status: Column, payload: Column, object_only: bool = Tru
     return status.otherwise("ok")
 
 
-def _kind(v: Column) -> Column:
-    s = F.schema_of_variant(v)
-    return (F.when(s == "VOID", "null").when(s == "BOOLEAN", "boolean").when(s == "STRING", "string")
-            .when(s.startswith("ARRAY"), "array").when(s.startswith("OBJECT"), "object").otherwise("number"))
-
-
 def entries_column(payload: Column) -> Column:
     """Top-level entries of a JSON object in document order, as an array of structs.
 
     An exactly repeated key is one entry at its first place with its last
-    value. Value kinds come from the variant type of each value.
+    value. Nested values keep their own keys in order, repeated ones too.
     """
     def entries(raw):
         keys = F.array_distinct(F.transform(raw, lambda e: e["key"]))
 
         def entry(k, i):
-            v = F.try_element_at(F.filter(raw, lambda e: e["key"] == k), F.lit(-1))["value"]
-            kind = _kind(v)
-            text = F.when(kind == "string", F.variant_get(v, "$", "string")).otherwise(F.to_json(v))
+            last = F.try_element_at(F.filter(raw, lambda e: e["key"] == k), F.lit(-1))
+            kind = json_kind(last["marked"])
             return F.struct((i + 1).cast("int").alias("pos"), k.alias("raw_key"), normalize_key(k).alias("key"),
-                            kind.alias("kind"), text.alias("value_text"))
+                            kind.alias("kind"), F.coalesce(last["value"], F.lit("null")).alias("value_text"))
 
         return F.transform(keys, entry)
 
-    raw = F.map_entries(F.from_json(payload, "map<string,variant>"))
-    return F.coalesce(let(raw, entries), F.array().cast(ENTRY_TYPE))
+    return F.coalesce(let(json_entries(payload), entries), F.array().cast(ENTRY_TYPE))
 
 
 def integer_value(kind: Column, text: Column) -> Column:

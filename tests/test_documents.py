@@ -6,7 +6,9 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from epipanel.operators import curves, metrics
 from epipanel.plans import jobs
 
 from . import docrules
@@ -60,3 +62,45 @@ def test_curve_status_binding_and_rows(spark, scale):
     assert got_binding == want_binding
     got_rows = Counter((r.doc_id, r.mmwr_week_start, r.cases) for r in jobs.onset_curve(spark, tables(scale)).collect())
     assert got_rows == want_rows
+
+
+# Payloads made up for these tests, each with something that parsers like to get wrong.
+ODD_SUMMARIES = {
+    "trailing": ('{"total_cases": 5} xyz', "invalid", []),
+    "joined": ('{"total_cases": 5}{"total_cases": 6}', "invalid", []),
+    "single_quotes": ("{'total_cases': 5}", "invalid", []),
+    "nested_repeat": ('{"total_cases": 5, "more": {"x": 1, "x": 2}}', "ok",
+                      [("total_cases", "number", "5"), ("more", "object", '{"x":1,"x":2}')]),
+    "repeat": ('{"a": 1, "b": null, "a": "2"}', "ok", [("a", "string", "2"), ("b", "null", "null")]),
+    "texts": ('{"n": 3.0, "o": {"b": 1, "a": 2}, "s": "[1]", "q": "say \\"{\\"", "t": true, "w": "~", "l": []}', "ok",
+              [("n", "number", "3.0"), ("o", "object", '{"b":1,"a":2}'), ("s", "string", "[1]"),
+               ("q", "string", 'say "{"'), ("t", "boolean", "true"), ("w", "string", "~"), ("l", "array", "[]")]),
+    "array": ("[1]", "not_object", []),
+}
+ODD_CURVES = {
+    "string_array": ('{"data": "[{\\"week\\": \\"2025-01-05\\", \\"cases\\": 3}]"}', "unknown_shape", []),
+    "string_record": ('["{\\"week\\": \\"2025-01-05\\", \\"cases\\": 3}"]', "no_fields", []),
+    "string_column": ('{"week": ["2025-01-05"], "cases": "[3]"}', "unknown_shape", []),
+    "repeated_key": ('[{"week": "2025-01-05", "cases": 1, "cases": 9}]', "ok", [9]),
+    "wrapped": ('{"data": "none", "rows": [{"week": "2025-01-05", "cases": "4"}, 7]}', "ok", [4]),
+    "large": ('[{"week": "2025-01-05", "cases": 9007199254740993}]', "ok", [9007199254740993]),
+    "trailing": ('[{"week": "2025-01-05", "cases": 1}] []', "invalid", []),
+}
+
+
+def _landed(spark, payloads):
+    return spark.createDataFrame([(name, "national", 200, p[0]) for name, p in payloads.items()],
+                                 "doc_id string, source string, http_status int, payload string").withColumn(
+        "fetched_at", F.lit("2025-02-01").cast("timestamp"))
+
+
+def test_odd_summary_payloads(spark):
+    parsed = metrics.parse_summary_documents(_landed(spark, ODD_SUMMARIES)).collect()
+    assert {r.doc_id: (r.status, [(e.raw_key, e.kind, e.value_text) for e in r.entries]) for r in parsed} == {
+        name: want[1:] for name, want in ODD_SUMMARIES.items()}
+
+
+def test_odd_curve_payloads(spark):
+    parsed = curves.parse_curve_documents(_landed(spark, ODD_CURVES)).collect()
+    assert {r.doc_id: (r.status, [row.cases for row in r.rows]) for r in parsed} == {
+        name: want[1:] for name, want in ODD_CURVES.items()}
