@@ -96,6 +96,8 @@ def epi_year_weeks(spark: SparkSession, years, as_of=None) -> DataFrame:
     return epi_week_calendar(periods, as_of=as_of)
 
 
-def epi_year_bounds(year: int) -> tuple[_dt.date, _dt.date]:
-    """First and last day of epi year ``year``."""
+def epi_year_bounds(year: int | None = None) -> tuple[_dt.date, _dt.date]:
+    """First and last day of epi year ``year``; without one, of the current panel."""
+    if year is None:
+        return CURRENT_YEAR_START, CURRENT_YEAR_END
     return py_epi_year_start(year), py_epi_year_start(year + 1) - _dt.timedelta(days=1)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_blanks, title_case
-from .entities import merged_baseline
+from .entities import canonicalize, merged_baseline
 
 
 def _match_key(c):
@@ -50,3 +50,23 @@ def history_vs_baseline(history: DataFrame, dimension: DataFrame, baseline: Data
     agree = F.coalesce(F.col("history_cases") == F.col("base_cases"), F.lit(False))
     return both.select("state", F.col("history_cases").cast("bigint"), F.col("base_cases").cast("bigint"),
                        agree.alias("agree"))
+
+
+def long_run_series(history: DataFrame, dimension: DataFrame, aliases: DataFrame, panel: DataFrame,
+                    year: int = 2025) -> DataFrame:
+    """Yearly cases per jurisdiction, the history up to ``year`` and then the panel's total.
+
+    ``last_as_high`` is the latest earlier year with at least as many cases,
+    ``rank`` the year's place among all of the jurisdiction's years. Years
+    that the history lacks give no row.
+    """
+    past = canonicalize(conformed_history(history, dimension).where(F.col("year") < year), "state", aliases)
+    current = panel.select("state", F.lit(year).alias("year"), "cases")
+    yearly = (past.select("state", F.col("year").cast("int").alias("year"), "cases").unionByName(current)
+              .groupBy("state", "year").agg(F.sum("cases").cast("bigint").alias("cases")))
+    states = Window.partitionBy("state")
+    before = states.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = yearly.withColumn("_before", F.collect_list(F.struct("year", "cases")).over(before))  # one entry a year
+    as_high = F.filter("_before", lambda y: y["cases"] >= F.col("cases"))
+    return earlier.select("state", "year", "cases", F.array_max(F.transform(as_high, lambda y: y["year"])).alias("last_as_high"),
+                          F.rank().over(states.orderBy(F.desc("cases"))).alias("rank"))

@@ -354,6 +354,60 @@ SELECT p.t AS panel_total, c.t AS curve_total, m.t AS comparison_total,
 FROM p, c, m
 """
 
+# Outbreaks per county: a gap of more than 42 days between report dates starts a new one.
+OUTBREAK_EPISODES_SQL = rf"""
+WITH c AS ({CONFORMED_FEED_SQL}), r AS (
+  SELECT coalesce(a.canonical, c.state) AS state, county, report_date, cases
+  FROM c LEFT JOIN jurisdiction_aliases a ON c.state = a.alias
+  WHERE c.state IN (SELECT state FROM jurisdictions) AND cases > 0 AND report_date <= DATE '2026-03-31'
+), g AS (
+  SELECT *, CASE WHEN report_date - lag(report_date) OVER w > 42 THEN 1 ELSE 0 END AS starts
+  FROM r WINDOW w AS (PARTITION BY state, county ORDER BY report_date)
+), e AS (
+  SELECT *, sum(starts) OVER (PARTITION BY state, county ORDER BY report_date) AS episode FROM g
+)
+SELECT state, county, min(report_date) AS first_date, max(report_date) AS last_date,
+       CAST(sum(cases) AS BIGINT) AS cases, CAST(max(report_date) - min(report_date) + 1 AS INTEGER) AS days,
+       DATE '2026-03-31' - max(report_date) <= 42 AS ongoing
+FROM e GROUP BY state, county, episode HAVING sum(cases) >= 3
+"""
+
+# Reports more than ten median absolute deviations above their location's median.
+OUTLYING_REPORTS_SQL = rf"""
+WITH c AS (SELECT * FROM ({CONFORMED_FEED_SQL}) WHERE cases > 0),
+m AS (SELECT location_id, median(cases) AS typical FROM c GROUP BY location_id),
+s AS (SELECT location_id, typical, median(abs(cases - typical)) AS spread FROM c JOIN m USING (location_id)
+      GROUP BY location_id, typical)
+SELECT location_id, county, state, report_date, cases, update_ts, typical, spread
+FROM c JOIN s USING (location_id) WHERE cases > typical + 10 * greatest(spread, 1)
+"""
+
+# Weekly reproduction numbers from the cases of the three weeks before.
+REPRODUCTION_NUMBER_SQL = f"""
+WITH p AS (
+  SELECT state, mmwr_week_start, cases,
+         0.3::DOUBLE * lag(cases, 1) OVER w + 0.6::DOUBLE * lag(cases, 2) OVER w + 0.1::DOUBLE * lag(cases, 3) OVER w AS pressure
+  FROM ({MULTI_YEAR_PANEL_SQL}) WINDOW w AS (PARTITION BY state ORDER BY mmwr_week_start)
+)
+SELECT state, mmwr_week_start, cases, pressure,
+       CASE WHEN pressure > 0 THEN (1 + cases) / (0.2::DOUBLE + pressure) END AS r_mean,
+       CASE WHEN pressure > 0 THEN sqrt(1 + cases) / (0.2::DOUBLE + pressure) END AS r_sd
+FROM p WHERE pressure IS NOT NULL
+"""
+
+# Yearly history and the current year's panel totals as one series.
+LONG_RUN_SERIES_SQL = f"""
+WITH y AS (
+  SELECT coalesce(a.canonical, h.state) AS state, CAST(year AS INTEGER) AS year, cases
+  FROM ({CONFORMED_HISTORY_SQL}) h LEFT JOIN jurisdiction_aliases a ON h.state = a.alias WHERE year <= 2024
+  UNION ALL SELECT state, 2025, cases FROM ({WEEKLY_PANEL_SQL})
+), t AS (SELECT state, year, CAST(sum(cases) AS BIGINT) AS cases FROM y GROUP BY state, year)
+SELECT state, year, cases,
+       (SELECT max(e.year) FROM t e WHERE e.state = t.state AND e.year < t.year AND e.cases >= t.cases) AS last_as_high,
+       CAST(1 + (SELECT count(*) FROM t e WHERE e.state = t.state AND e.cases > t.cases) AS INTEGER) AS rank
+FROM t
+"""
+
 # Query name -> SQL, for the queries whose result SQL can state exactly.
 QUERY_SQL = {
     "conform_report_feed": CONFORM_REPORT_FEED_SQL,
@@ -390,4 +444,8 @@ QUERY_SQL = {
     "panel_vintages": PANEL_VINTAGES_SQL,
     "vintage_changes": VINTAGE_CHANGES_SQL,
     "total_reconciliation": TOTAL_RECONCILIATION_SQL,
+    "outbreak_episodes": OUTBREAK_EPISODES_SQL,
+    "outlying_reports": OUTLYING_REPORTS_SQL,
+    "reproduction_number": REPRODUCTION_NUMBER_SQL,
+    "long_run_series": LONG_RUN_SERIES_SQL,
 }

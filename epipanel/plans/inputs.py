@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..sources.tables import read_feed_table, read_table
+from ..sources.documents import read_optional_documents
+from ..sources.tables import read_baseline, read_feed_table, read_report_feed, read_table
 
 
 class Inputs:
@@ -56,3 +58,40 @@ class Inputs:
     def curve_docs(self) -> DataFrame:
         """Landed curve documents (re-landed files repeat their row)."""
         return self.table("curve_docs").select("doc_id", "fetched_at", "source", "http_status", "payload")
+
+
+def landed_documents(spark: SparkSession, folder: str, source: str, pattern: str = "*.json") -> DataFrame:
+    """Landed files as document rows: every file that landed counts as fetched (status 200)."""
+    docs = read_optional_documents(spark, folder, pattern)
+    return docs.select("doc_id", "fetched_at", F.lit(source).alias("source"), F.lit(200).alias("http_status"),
+                       "payload")
+
+
+class FileInputs(Inputs):
+    """Inputs as publishers deliver them; only the two jurisdiction tables come from a tables folder.
+
+    ``feed_csv`` is a CSV file or folder with a header, ``baseline_tsv`` has a
+    name and a count per line, and the two document folders hold JSON files.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, feed_csv: str, baseline_tsv: str, summary_folder: str,
+                 curve_folder: str, source: str = "national"):
+        super().__init__(spark, tables_dir)
+        self.feed_csv, self.baseline_tsv = feed_csv, baseline_tsv
+        self.summary_folder, self.curve_folder, self.source = summary_folder, curve_folder, source
+
+    @property
+    def feed(self) -> DataFrame:
+        return read_report_feed(self.spark, self.feed_csv, "csv")
+
+    @property
+    def baseline(self) -> DataFrame:
+        return read_baseline(self.spark, self.baseline_tsv)
+
+    @property
+    def summary_docs(self) -> DataFrame:
+        return landed_documents(self.spark, self.summary_folder, self.source)
+
+    @property
+    def curve_docs(self) -> DataFrame:
+        return landed_documents(self.spark, self.curve_folder, self.source)

@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from ..functions.epiweek import as_date
 from ..operators import calendar as cal
 from ..operators import checks, cleaning, comparison, curves, entities, feed_stats, history, metrics, panel
-from ..operators import forecasting, graphs, vintages
+from ..operators import forecasting, graphs, outbreaks, vintages
 from ..operators.calendar import CURRENT_YEAR_END, CURRENT_YEAR_START, DEFAULT_AS_OF, WEEK
 from ..sources import sinks
-from ..sources.documents import read_optional_documents
 from ..sources.store import CommittedTable, run_folder
 from ..streaming.cells import PanelStore, refresh_panel
-from .inputs import Inputs
+from .inputs import Inputs, landed_documents
 
 # Default weekly cut-off of the nowcast and forecast jobs (a Sunday).
 DEFAULT_NOWCAST_VINTAGE = _dt.date(2025, 10, 5)
@@ -141,10 +140,10 @@ def jurisdiction_week_grid(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
     return cal.entity_week_grid(dim, as_of=as_of).select("state", WEEK, "code")
 
 
-def weekly_panel(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Dense jurisdiction-by-week panel of the current epi year, aliases merged."""
+def weekly_panel(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, year: int | None = None) -> DataFrame:
+    """Dense jurisdiction-by-week panel of the current (or a given) epi year, aliases merged."""
     inp = _inputs(spark, tables_dir)
-    return panel.weekly_panel(inp.feed, inp.dimension, inp.aliases, as_of=as_of)
+    return panel.weekly_panel(inp.feed, inp.dimension, inp.aliases, *cal.epi_year_bounds(year), as_of=as_of)
 
 
 def report_curve(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -223,12 +222,37 @@ def reporting_completeness(spark: SparkSession, tables_dir: str, max_delay: int
     return feed_stats.reporting_completeness(_counted(_inputs(spark, tables_dir)), max_delay)
 
 
+# Outbreaks --------------------------------------------------------------------
+
+def outbreak_episodes(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every outbreak per county: when it began and ended, its size, and whether it goes on."""
+    inp = _inputs(spark, tables_dir)
+    return outbreaks.outbreak_episodes(cleaning.conform_report_feed(inp.feed), inp.dimension, inp.aliases, as_of)
+
+
+def outlying_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Single reports so far above their location's usual count that they distort totals."""
+    return outbreaks.outlying_reports(conform_report_feed(spark, tables_dir))
+
+
+def reproduction_number(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many new cases each case leads to, per jurisdiction and week."""
+    return outbreaks.reproduction_numbers(multi_year_panel(spark, tables_dir))
+
+
 # Comparisons and reconciliation -------------------------------------------------
 
-def period_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _case_columns(year: int | None) -> tuple[str, str]:
+    """Names of the prior-year and current-year columns of a comparison."""
+    current = year or CURRENT_YEAR_END.year
+    return f"{current - 1} Cases", f"{current} Cases"
+
+
+def period_comparison(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
     """Per baseline jurisdiction: prior-year and current-year cases, trend glyph and percent change."""
     inp = _inputs(spark, tables_dir)
-    return comparison.period_comparison(weekly_panel(spark, tables_dir), inp.baseline, inp.aliases)
+    return comparison.period_comparison(weekly_panel(spark, tables_dir, year=year), inp.baseline, inp.aliases,
+                                        *_case_columns(year))
 
 
 def year_over_year_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,6 +352,12 @@ def history_vs_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.history_vs_baseline(inp.history, inp.dimension, inp.baseline, inp.aliases)
 
 
+def long_run_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly cases per jurisdiction up to the current year, and since when each was the highest."""
+    inp = _inputs(spark, tables_dir)
+    return history.long_run_series(inp.history, inp.dimension, inp.aliases, weekly_panel(spark, tables_dir))
+
+
 # Summary documents --------------------------------------------------------------
 
 def parsed_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -471,7 +501,8 @@ def incremental_panel_refresh(spark: SparkSession, tables_dir: str, store_root:
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                  curve_store: str | None = None) -> DataFrame:
+                  curve_store: str | None = None, year: int | None = None, as_of=DEFAULT_AS_OF,
+                  inputs: Inputs | None = None) -> DataFrame:
     """Rebuild and overwrite every published output from the current feed and documents.
 
     Writes the panel, the period comparison (sparse JSON), the summary metrics
@@ -479,34 +510,40 @@ def daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     ``out_dir``, and the quarantined feed rows as a Parquet table. The merged
     onset curve is upserted by source and week into the committed table at
     ``curve_store`` (kept between runs; by default inside ``out_dir``). The
-    panel is checked for repeated keys before anything is written, and
-    persisted because three outputs derive from it. Onset rows on days other
-    than Sunday are logged as warnings and kept. Returns product, path and
-    row count of every output, read back from what was written.
+    panel is checked for repeated keys before anything is written. What
+    several outputs derive from is persisted: the panel and both parsed
+    document archives. Onset rows on days other than Sunday are logged as
+    warnings and kept. Returns product, path and row count of every output,
+    read back from what was written.
+
+    ``year`` moves the run to another epi year. ``inputs`` replaces the tables
+    of ``tables_dir``, for example by ``FileInputs`` for delivered files.
     """
     out_dir = out_dir or run_folder(spark, "daily_refresh")
     curve_store = curve_store or f"{out_dir}/latest_onset_curve"
-    inp = _inputs(spark, tables_dir)
-    p = panel.weekly_panel(inp.feed, inp.dimension, inp.aliases).persist()
+    inp = inputs or _inputs(spark, tables_dir)
+    start, end = cal.epi_year_bounds(year)
+    p = panel.weekly_panel(inp.feed, inp.dimension, inp.aliases, start, end, as_of).persist()
+    parsed = metrics.parse_summary_documents(inp.summary_docs).persist()
+    parsed_curves = curves.parse_curve_documents(inp.curve_docs, start=start, end=end).persist()
     try:
         checks.require_unique(p)
-        outputs = {
-            "panel": (p, [F.col("state"), F.col(WEEK)], "csv"),
-            "comparison": (comparison.period_comparison(p, inp.baseline, inp.aliases), None, "json"),
-            "report_curve": (panel.report_curve(p), [F.col(WEEK)], "csv"),
-        }
-        parsed = metrics.parse_summary_documents(inp.summary_docs)
-        outputs["summary_metrics"] = (metrics.summary_metrics(parsed), None, "csv")
-        outputs["summary_metrics_wide"] = (metrics.summary_metrics_wide(parsed), None, "csv")
-        parsed_curves = curves.parse_curve_documents(inp.curve_docs)
         onset = curves.onset_curve(parsed_curves)
         checks.warn_misaligned(onset)
-        outputs["onset_curve"] = (onset, [F.col(WEEK), F.col("doc_id")], "csv")
-        outputs["quarantine"] = (cleaning.feed_quarantine(inp.feed, inp.dimension), None, "parquet")
+        outputs = {
+            "panel": (p, ["state", WEEK], "csv"),
+            "comparison": (comparison.period_comparison(p, inp.baseline, inp.aliases, *_case_columns(year)), ["State"],
+                           "json"),
+            "report_curve": (panel.report_curve(p), [WEEK], "csv"),
+            "summary_metrics": (metrics.summary_metrics(parsed), None, "csv"),
+            "summary_metrics_wide": (metrics.summary_metrics_wide(parsed), None, "csv"),
+            "onset_curve": (onset, [WEEK, "doc_id"], "csv"),
+            "quarantine": (cleaning.feed_quarantine(inp.feed, inp.dimension, start, end, as_of), None, "parquet"),
+        }
         for name, (df, order, fmt) in outputs.items():
             path = f"{out_dir}/{name}"
             if fmt == "json":
-                sinks.write_sparse_json(df, path)
+                sinks.write_sparse_json(df, path, order_by=order)
             elif fmt == "parquet":
                 df.write.mode("overwrite").parquet(path)
             else:
@@ -515,7 +552,8 @@ def daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
         latest = curves.latest_onset_curve(curves.document_weeks(parsed_curves))
         store.commit(curves.merge_latest_curve(store.read(latest.schema), latest))
     finally:
-        p.unpersist()
+        for df in (p, parsed, parsed_curves):
+            df.unpersist()
     readers = {"json": lambda path: spark.read.json(path), "parquet": lambda path: spark.read.parquet(path),
                "csv": lambda path: spark.read.option("header", True).csv(path)}
     counts = [readers[fmt](f"{out_dir}/{n}").agg(F.count(F.lit(1)).alias("rows"))
@@ -531,13 +569,6 @@ def daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 # Landed document folders ------------------------------------------------------
 
-def _landed(spark: SparkSession, folder: str, source: str, pattern: str) -> DataFrame:
-    """Landed files as document rows: every file that landed counts as fetched (status 200)."""
-    docs = read_optional_documents(spark, folder, pattern)
-    return docs.select("doc_id", "fetched_at", F.lit(source).alias("source"), F.lit(200).alias("http_status"),
-                       "payload")
-
-
 def landed_summary_metrics(spark: SparkSession, folder: str, source: str = "landed",
                            pattern: str = "*.json") -> DataFrame:
     """Summary metrics straight from a folder of landed JSON files, keyed by file path.
@@ -545,10 +576,10 @@ def landed_summary_metrics(spark: SparkSession, folder: str, source: str = "land
     A missing folder gives no rows, and files that are not JSON objects give
     no metrics; neither stops the run.
     """
-    return metrics.summary_metrics(metrics.parse_summary_documents(_landed(spark, folder, source, pattern)))
+    return metrics.summary_metrics(metrics.parse_summary_documents(landed_documents(spark, folder, source, pattern)))
 
 
 def landed_onset_curve(spark: SparkSession, folder: str, source: str = "landed",
                        pattern: str = "*.json") -> DataFrame:
     """Onset curve rows straight from a folder of landed curve files, keyed by file path."""
-    return curves.onset_curve(curves.parse_curve_documents(_landed(spark, folder, source, pattern)))
+    return curves.onset_curve(curves.parse_curve_documents(landed_documents(spark, folder, source, pattern)))
