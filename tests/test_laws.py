@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
-import os
 from collections import Counter, defaultdict
 
 import pandas as pd
