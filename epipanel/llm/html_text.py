@@ -1,18 +1,17 @@
 """Main text of web pages.
 
 A streaming parse turns a page into lines, one per block element, each with
-its text, the number of tags in it and the container it lies in. Boilerplate
-containers (navigation, footers, asides, forms, adverts, notices, comments and
+its text, the number of tags in it and the element it lies in. Boilerplate
+elements (navigation, footers, asides, forms, adverts, notices, comments and
 the like) give no lines. The text-to-tag ratio of the lines is smoothed with a
-Gaussian, and the lines above a threshold form clusters. The container with
-most clustered text is the content region, and all of its lines are kept,
-short ones included.
+Gaussian, and the lines above a threshold form clusters. The smallest part of
+the page around all clusters is the content region. All of its lines are kept,
+short ones included; outside it only lines of mere links are left out.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -31,6 +30,7 @@ BOILERPLATE = set("head nav footer aside form script style noscript template ifr
                   "textarea dialog menu audio video".split())
 # Elements that a page can state as its content.
 REGIONS = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that an opening tag of the same group closes.
 IMPLIED = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}}
@@ -44,22 +44,27 @@ SPREAD = 1.0
 
 
 class Lines(HTMLParser):
-    """Collects (text, tags, container) per block of a page; container 0 is the page itself."""
+    """Collects (pieces, tags) per block of a page; each piece of text comes with the node it lies in.
+
+    Nodes are the elements other than plain inline ones, in page order, so a
+    node's parent has a smaller number; node 0 is the page itself.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
-        self.open: list[tuple[str, bool, int]] = []  # tag, hidden, container
-        self.parts: list[str] = []
+        self.lines: list[tuple[list[tuple[str, int]], int]] = []
+        self.open: list[tuple[str, bool, int]] = []  # tag, hidden, node
+        self.parts: list[tuple[str, int]] = []
         self.tags = 0
-        self.containers = 1
-        self.stated: set[int] = set()
+        self.names = [""]
+        self.parents = [0]
+        self.regions = [0]  # the innermost article or main around each node, else 0
+        self.kinds = [0]  # 2 in headings, else 1 in links
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            self.lines.append((text, self.tags, self.open[-1][2] if self.open else 0))
-        self.parts.clear()
+        if any(not text.isspace() for text, _ in self.parts):
+            self.lines.append((self.parts, self.tags))
+        self.parts = []
         self.tags = 0
 
     def pop(self, depth: int) -> None:
@@ -70,7 +75,8 @@ class Lines(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag in VOID:
-            self.parts.append(" " if tag == "br" else "")
+            if tag == "br":
+                self.handle_data(" ")
             if tag == "hr":
                 self.end_line()
             return
@@ -82,17 +88,18 @@ class Lines(HTMLParser):
                     break
                 if self.open[depth][0] not in INLINE and self.open[depth][0] != "p":
                     break
-        _, hidden, container = self.open[-1] if self.open else ("", False, 0)
+        _, hidden, node = self.open[-1] if self.open else ("", False, 0)
         marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        inside = container in self.stated
-        hidden = (hidden or tag in BOILERPLATE or tag == "header" and not inside
+        hidden = (hidden or tag in BOILERPLATE or tag == "header" and not self.regions[node]
                   or tag not in ("html", "body", *REGIONS) and bool(marks and MARKED.search(marks))
                   or any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs))
-        if tag not in INLINE and not inside and tag in (*REGIONS, "div", "section", "td"):
-            container, self.containers = self.containers, self.containers + 1
-            if tag in REGIONS:
-                self.stated.add(container)
-        self.open.append((tag, hidden, container))
+        if tag not in INLINE or tag == "a":
+            self.names.append(tag)
+            self.parents.append(node)
+            self.regions.append(len(self.parents) - 1 if tag in REGIONS else self.regions[node])
+            self.kinds.append(max(self.kinds[node], 2 if tag in HEADINGS else int(tag == "a")))
+            node = len(self.parents) - 1
+        self.open.append((tag, hidden, node))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -102,8 +109,9 @@ class Lines(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
-            self.parts.append(data)
+        _, hidden, node = self.open[-1] if self.open else ("", False, 0)
+        if not hidden:
+            self.parts.append((data, node))
 
 
 def smoothed_ratios(lines: list[tuple[str, int, int]]) -> np.ndarray:
@@ -114,28 +122,52 @@ def smoothed_ratios(lines: list[tuple[str, int, int]]) -> np.ndarray:
     return np.convolve(np.pad(ratios, 3, mode="edge"), kernel / kernel.sum(), mode="valid")
 
 
+def clustered(lines: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """The lines with a high text-to-tag ratio."""
+    ratios = smoothed_ratios(lines)
+    least = min(ratios.std(), ratios.mean())
+    return [line for line, ratio in zip(lines, ratios) if ratio >= least]
+
+
+def content_region(page: Lines, lines: list[tuple[str, int, int]]) -> list[bool]:
+    """For each node whether it lies in the smallest part of the page that holds all clustered lines.
+
+    A table, list or section is never split: the region is a ``div`` or the page.
+    """
+    below = [0] * len(page.parents)
+    dense = clustered(lines)
+    for _, _, node in dense:
+        below[node] += 1
+    for node in range(len(below) - 1, 0, -1):
+        below[page.parents[node]] += below[node]
+    top = max(node for node, count in enumerate(below) if count == len(dense))
+    while top and page.names[top] != "div":
+        top = page.parents[top]
+    inside = [top == 0]
+    for node in range(1, len(below)):
+        inside.append(node == top or inside[page.parents[node]])
+    return inside
+
+
 def extract_text(html: str | None) -> str:
     """The main text of a page: its blocks in page order, joined by newlines; empty for a page without text.
 
     White space inside a block becomes one space. If the page states its
-    content with ``article`` or ``main``, only those containers compete;
-    several articles with clustered text are all kept.
+    content with ``article`` or ``main``, all of those and nothing else are
+    kept. Of other pages everything but boilerplate is kept; lines that are
+    only links count as navigation outside the content region.
     """
     page = Lines()
     page.feed(html or "")
     page.close()
     page.end_line()
-    stated = [line for line in page.lines if line[2] in page.stated]
-    lines = stated or page.lines
-    if not lines:
-        return ""
-    ratios = smoothed_ratios(lines)
-    clustered: dict[int, int] = defaultdict(int)
-    for (text, _, container), ratio in zip(lines, ratios):
-        clustered[container] += len(text) if ratio >= ratios.std() or ratio >= ratios.mean() else 0
-    most = max(clustered.values())
-    kept = {c for c, size in clustered.items() if size and (size == most or stated or 5 * size >= most)}
-    return "\n".join(text for text, _, container in lines if container in kept)
+    lines = [(" ".join("".join(text for text, _ in pieces).split()), tags, pieces[0][1]) for pieces, tags in page.lines]
+    stated = [text for text, _, node in lines if page.regions[node]]
+    if stated or not lines:
+        return "\n".join(stated)
+    inside = content_region(page, lines)
+    return "\n".join(text for (text, _, node), (pieces, _) in zip(lines, page.lines)
+                     if inside[node] or any(page.kinds[n] != 1 and not piece.isspace() for piece, n in pieces))
 
 
 def main_text(html: Column) -> Column:

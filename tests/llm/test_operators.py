@@ -191,6 +191,22 @@ def test_main_text_leaves_boilerplate_out():
     assert [html_text.extract_text(p) for p in (None, "", "<p>", "plain  text")] == ["", "", "", "plain text"]
 
 
+def test_main_text_keeps_short_parts_beside_long_ones():
+    # Made-up pages.
+    long = [f"{made_up(i, 90)}." for i in range(8)]
+    body = "".join(f"<p>{t}</p>" for t in long)
+    menu = "<div><ul>" + "".join(f"<li><a href=/{i}>Go {i}</a></li>" for i in range(9)) + "</ul></div>"
+    for page, before, after in (
+            (f"<div><h1>Title</h1><div class=entry>{body}</div></div>", ["Title"], []),
+            (f"<h2><a href=/>Title</a></h2><i>By A</i><div>{body}</div>", ["Title", "By A"], []),
+            (f"<section>{body}</section><section><h2>Note</h2><p>Short.</p></section>", [], ["Note", "Short."]),
+            (f"<table><tr><td>1<td><a href=/>Two</a><td>{body}<tr><td>3<td>4</table>", ["1", "Two"], ["3", "4"]),
+            (f"<article>{body}</article><article><p>Ti.</p></article>", [], ["Ti."])):
+        assert html_text.extract_text(page).split("\n") == [*before, *long, *after]
+        if "<article>" not in page:
+            assert html_text.extract_text(f"{menu}<div>{page}</div>").split("\n") == [*before, *long, *after]
+
+
 def test_classifiers_separate_held_out_texts():
     texts, toxic, good = [], [], []
     for i in range(300):
