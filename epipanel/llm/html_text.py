@@ -3,7 +3,7 @@
 A streaming parse turns a page into lines, one per block element, each with
 its text, the number of tags in it and the element it lies in. Boilerplate
 elements (navigation, footers, asides, forms, adverts, notices, comments and
-the like) give no lines. The text-to-tag ratio of the lines is smoothed with a
+the like) are left out, unless they hold the page's content. The text-to-tag ratio of the lines is smoothed with a
 Gaussian, and the lines above a threshold form clusters. The smallest part of
 the page around all clusters is the content region. All of its lines are kept,
 short ones included; outside it only lines of mere links are left out.
@@ -12,6 +12,7 @@ short ones included; outside it only lines of mere links are left out.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -26,7 +27,7 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 INLINE = set("a abbr b bdi bdo big cite code del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong "
              "sub sup time tt u var wbr br".split())
 # Elements whose text is never part of an article.
-BOILERPLATE = set("head nav footer aside form script style noscript template iframe object svg canvas button select option "
+BOILERPLATE = set("head nav footer aside script style noscript template iframe object svg canvas button select option "
                   "textarea dialog menu audio video".split())
 # Elements that a page can state as its content.
 REGIONS = {"article", "main"}
@@ -34,20 +35,33 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that an opening tag of the same group closes.
 IMPLIED = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}}
-# Words in class, id or role that mark boilerplate of any element.
-MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo|banner|cookies?|consent|notices?|alert|"
-    r"popup|modal|newsletter|subscribe|signup|sidebar|side-bar|aside|widget|nav|navbar|navigation|menu|breadcrumbs?|footer|"
-    r"masthead|site-header|page-header|comments?|disqus|replies|respond|related|share|sharing|social|pagination|skip-link|"
-    r"complementary|contentinfo)(?:$|[\s_-]|\d)", re.IGNORECASE)
+# Whole names in class, id or role that mark boilerplate of any element, without case and trailing numbers.
+MARKS = set("ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent notice notices "
+            "alert popup modal newsletter subscribe signup sidebar side-bar aside widget nav navbar navigation menu breadcrumb "
+            "breadcrumbs footer masthead site-header page-header comment comments disqus replies respond related share sharing "
+            "social pagination skip-link complementary contentinfo "
+            "ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper google-ad google-ads cookie-banner cookie-bar cookie-consent "
+            "cookie-notice comment-body comment-form comment-list comments-area comments-section disqus-thread post-comments "
+            "main-menu main-nav main-navigation nav-bar nav-links nav-menu site-nav site-navigation site-footer page-footer "
+            "newsletter-form newsletter-signup related-articles related-posts related-links share-buttons share-links social-icons "
+            "social-links social-media social-share sidebar-left sidebar-right left-sidebar right-sidebar widget-area".split())
+NUMBER = re.compile(r"-?\d+$")
 SPREAD = 1.0
 
 
+def is_marked(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether an element is a form or has a name that marks boilerplate."""
+    return tag == "form" or tag not in ("html", "body") and any(
+        NUMBER.sub("", name.replace("_", "-")) in MARKS
+        for k, v in attrs if v and k in ("class", "id", "role") for name in v.lower().split())
+
+
 class Lines(HTMLParser):
     """Collects (pieces, tags) per block of a page; each piece of text comes with the node it lies in.
 
     Nodes are the elements other than plain inline ones, in page order, so a
-    node's parent has a smaller number; node 0 is the page itself.
+    node's parent has a smaller number; node 0 is the page itself. Text of
+    marked elements is collected too, as only the whole page shows what they hold.
     """
 
     def __init__(self) -> None:
@@ -60,6 +74,7 @@ class Lines(HTMLParser):
         self.parents = [0]
         self.regions = [0]  # the innermost article or main around each node, else 0
         self.kinds = [0]  # 2 in headings, else 1 in links
+        self.marked = [False]
 
     def end_line(self) -> None:
         if any(not text.isspace() for text, _ in self.parts):
@@ -89,13 +104,13 @@ class Lines(HTMLParser):
                 if self.open[depth][0] not in INLINE and self.open[depth][0] != "p":
                     break
         _, hidden, node = self.open[-1] if self.open else ("", False, 0)
-        marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        marked = is_marked(tag, attrs)
         hidden = (hidden or tag in BOILERPLATE or tag == "header" and not self.regions[node]
-                  or tag not in ("html", "body", *REGIONS) and bool(marks and MARKED.search(marks))
                   or any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs))
-        if tag not in INLINE or tag == "a":
+        if tag not in INLINE or tag == "a" or marked:
             self.names.append(tag)
             self.parents.append(node)
+            self.marked.append(marked)
             self.regions.append(len(self.parents) - 1 if tag in REGIONS else self.regions[node])
             self.kinds.append(max(self.kinds[node], 2 if tag in HEADINGS else int(tag == "a")))
             node = len(self.parents) - 1
@@ -129,6 +144,53 @@ def clustered(lines: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     return [line for line, ratio in zip(lines, ratios) if ratio >= least]
 
 
+def joined(pieces: list[tuple[str, int]]) -> str:
+    """The text of a line, with single spaces."""
+    return " ".join("".join(text for text, _ in pieces).split())
+
+
+def unmarked(page: Lines, opened: set[int]) -> list[bool]:
+    """For each node whether no mark hides it; marks of ``opened`` nodes, articles and mains do not count."""
+    shown = [True]
+    for node in range(1, len(page.parents)):
+        shown.append(shown[page.parents[node]]
+                     and (not page.marked[node] or page.names[node] in REGIONS or node in opened))
+    return shown
+
+
+def shown_nodes(page: Lines, lines: list[tuple[str, int, int]]) -> tuple[list[bool], bool]:
+    """For each node whether its text is kept, and whether the page states its content.
+
+    A mark never hides an element around the largest text cluster, nor one
+    around the page's only articles; an article that is itself marked, such as
+    a comment, is not the page's. Articles found only inside marked elements do
+    not speak for the page if most text lies elsewhere.
+    """
+    shown = unmarked(page, set())
+    regions = {page.regions[node] for _, _, node in lines} - {0}
+    if all(shown[node] for _, _, node in lines):
+        return shown, bool(regions)
+    holders = [0]  # the innermost article or main, else div, section, cell or marked element around each node
+    for node in range(1, len(page.parents)):
+        own = page.names[node] in REGIONS or not page.regions[node] and (
+            page.marked[node] or page.names[node] in ("div", "section", "td"))
+        holders.append(node if own else holders[page.parents[node]])
+    sizes = Counter()
+    for text, _, node in clustered(lines):
+        sizes[holders[node]] += len(text)
+    largest = max(sizes, key=lambda node: (not (page.regions[node] and page.marked[node]), sizes[node]))
+    anchors = {largest}
+    for name in REGIONS:
+        own = {node for node in regions if page.names[node] == name and not page.marked[node]}
+        anchors |= own if not any(shown[node] for node in own) else set()
+    opened = set()
+    for node in anchors:
+        while node and node not in opened:
+            opened.add(node)
+            node = page.parents[node]
+    return unmarked(page, opened), bool(page.regions[largest]) or any(shown[node] for node in regions)
+
+
 def content_region(page: Lines, lines: list[tuple[str, int, int]]) -> list[bool]:
     """For each node whether it lies in the smallest part of the page that holds all clustered lines.
 
@@ -161,12 +223,16 @@ def extract_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = [(" ".join("".join(text for text, _ in pieces).split()), tags, pieces[0][1]) for pieces, tags in page.lines]
-    stated = [text for text, _, node in lines if page.regions[node]]
-    if stated or not lines:
+    if not page.lines:
+        return ""
+    shown, states = shown_nodes(page, [(joined(pieces), tags, pieces[0][1]) for pieces, tags in page.lines])
+    kept = [([piece for piece in pieces if shown[piece[1]]], tags) for pieces, tags in page.lines]
+    kept = [(pieces, (text, tags, pieces[0][1])) for pieces, tags in kept if (text := joined(pieces))]
+    stated = [text for _, (text, _, node) in kept if page.regions[node]]
+    if states and stated or not kept:
         return "\n".join(stated)
-    inside = content_region(page, lines)
-    return "\n".join(text for (text, _, node), (pieces, _) in zip(lines, page.lines)
+    inside = content_region(page, [line for _, line in kept])
+    return "\n".join(text for pieces, (text, _, node) in kept
                      if inside[node] or any(page.kinds[n] != 1 and not piece.isspace() for piece, n in pieces))
 
 

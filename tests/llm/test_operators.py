@@ -207,6 +207,22 @@ def test_main_text_keeps_short_parts_beside_long_ones():
             assert html_text.extract_text(f"{menu}<div>{page}</div>").split("\n") == [*before, *long, *after]
 
 
+def test_marks_never_hide_the_content_of_a_page():
+    # Made-up pages.
+    long = [f"{made_up(i, 90)}." for i in range(4)]
+    body = "".join(f"<p>{t}</p>" for t in long)
+    article, aside = f"<article>{body}</article>", "<div class='ad-slot'><p>Buy</p></div><div id=share_2>Share</div>"
+    for page, before in (
+            (f"<div class='content no-sidebar'>{article}</div>", []), (f"<div class='post share-enabled'>{article}</div>", []),
+            (f"<div class=sidebar>{article}</div>", []), (f"<main><h1>T</h1><div class=share>{article}</div></main>", ["T"]),
+            (f"<div class=widget><h1>T</h1><div>{body}</div></div>", ["T"]), (f"<form>{body}</form>", []),
+            (f"<p class=related-work>Work</p><div>{body}</div>", ["Work"]),
+            (f"<div class=related><article>Ti.</article></div><div>{body}</div>", ["Ti."])):
+        assert html_text.extract_text(page + aside).split("\n") == [*before, *long]
+    comments = f"<div id=comments><article class=comment-body>{body}{body}</article></div>"
+    assert html_text.extract_text(f"<article><p>Short post.</p></article>{comments}") == "Short post."
+
+
 def test_classifiers_separate_held_out_texts():
     texts, toxic, good = [], [], []
     for i in range(300):
