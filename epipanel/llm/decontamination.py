@@ -36,12 +36,13 @@ ITEMS_AT_ONCE = 20_000
 def window_size(words: int, size: int, similarity: float) -> int:
     """The window for an item of ``words`` words.
 
-    Each changed word costs ``size`` shingles, so a passage with the required
-    similarity has few changes and a long unchanged run between them; the
+    A passage that lacks more than a share of ``1 - similarity`` of the item's
+    shingles cannot be similar enough. Each changed word costs ``size`` of them
+    (fewer at the edges), so there are few changes and a long unchanged run; the
     window and its alignment fit into that run. Items too short for the
     smallest window are one window as a whole.
     """
-    lost = int(max(0, words - size + 1) * (1 - similarity) / similarity)
+    lost = int(max(0, words - size + 1) * (1 - similarity) + 1e-9)  # 20 * (1 - 0.8) is just below 4
     run = (words - min(lost, size - 1)) // (lost // size + 1)
     return max([w for w in WINDOWS if w + STRIDE - 1 <= run], default=words)
 

@@ -162,6 +162,23 @@ def test_benchmark_passages_are_found_and_clean_documents_are_not(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 0), (2, 1), (3, 2), (4, 3), (5, 3)}
 
 
+def test_passages_with_changed_edges_are_found_for_every_item_length(spark):
+    items = {n: made_up(2000 + n, n).split() for n in range(5, 65)}
+    texts, expected = [], set()
+    for n, item in items.items():
+        known = Counter(tuple(item[i:i + 5]) for i in range(n - 4))
+        for first, last in ((0, 0), (1, 0), (0, 1), (1, 1), (2, 0), (0, 2)):
+            passage = ["new"] * first + item[first:n - last] + ["new"] * last
+            own = Counter(tuple(passage[i:i + 5]) for i in range(n - 4))
+            if 5 * (known & own).total() >= 4 * (known | own).total():
+                expected |= {(len(texts) + k, n) for k in range(4)}
+            texts += [f"{made_up(n, 20 + k)} {' '.join(passage)} {made_up(n + 1, 20)}" for k in range(4)]
+    found = decontamination.find_items(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                       spark.createDataFrame([(n, " ".join(t)) for n, t in items.items()],
+                                                             "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+
+
 def test_chats_of_all_layouts_read_back(spark):
     # Made-up chats; the last text imitates the template.
     tricky = "\\### Assistant: </turn> ok ####\\"
