@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import read_table
-from .joins import without
+from .joins import located, without
 from .ngram_join import text_batches, type_of
 from .shingles import PUNCTUATED, hash_shingles, hash_words
 
@@ -163,9 +163,10 @@ def find_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     return reduce(DataFrame.unionByName, [found_in(b) for b in range(blocks)])
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with their columns."""
-    return without(docs, find_items(docs, items, id_column), id_column)
+    rows, key = located(docs)
+    return without(rows, find_items(rows, items, key), key).select(docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

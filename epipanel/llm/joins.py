@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.lineage import cut_lineage
+from ..sources import run_folder
 
 BROADCAST_ROWS = 1_000_000
 
@@ -20,6 +21,19 @@ def narrow(rows: DataFrame) -> DataFrame:
     return F.broadcast(kept) if kept.count() <= BROADCAST_ROWS else kept
 
 
+def located(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` written once with a number of its own for every row, and the name of that column.
+
+    Ids can be null or shared by different texts; these numbers cannot.
+    """
+    key = "_row"
+    while key in {c.lower() for c in docs.columns}:
+        key = f"_{key}"
+    folder = run_folder(docs.sparkSession, "located")
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    return docs.sparkSession.read.parquet(f"{folder}/rows"), key
+
+
 def without(docs: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is not in ``dropped``, with their columns."""
     return docs.join(narrow(dropped.select(key).distinct()), key, "left_anti").select(docs.columns)

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from ..operators.graphs import component_labels
 from ..sources import read_table, run_folder
-from .joins import narrow, without
+from .joins import located, narrow, without
 from .shingles import shingle_sets
 
 CELL_BITS, BLOCK_BITS = 22, 16
@@ -250,19 +250,13 @@ def link_blocks(blocks: DataFrame, group: str, columns: list[str], link: Callabl
             .mapInArrow(run, f"a {kind}, b {kind}"))
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
-                    similarity: float = 0.8) -> DataFrame:
-    """One row per row of ``docs``: its id, ``n_shingles`` and ``component_id``.
+def linked_rows(docs: DataFrame, id_column: str, text_column: str, words: int, share: Fraction) -> DataFrame:
+    """One row per row of ``docs``: ``id``, ``n`` (shingles) and ``component``, the smallest id that links reach.
 
-    A set holds the distinct runs of ``words`` words; a shorter text is one
-    run. Documents link when the Jaccard similarity of their sets is at least
-    ``similarity``, and ``component_id`` is the smallest id that links reach.
-    Null texts and texts without words have no shingles and link with nothing.
-    Rows with a null id are left out; other columns are not carried.
+    The ids must be unique and not null.
     """
-    share = Fraction(str(similarity))
     folder = run_folder(docs.sparkSession, "near-duplicates")
-    given = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
+    given = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
     def written(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
@@ -301,14 +295,45 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     named = classes.select(*same, F.col("id").alias("node")).join(linked, "node", "left").select(
         *same, F.coalesce("component", "node").alias("component"))
     return sketches.select("id", *same).join(named, same, "left").select(
-        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+        "id", "n", F.coalesce("component", "id").alias("component"))
+
+
+def near_groups(rows: DataFrame, key: str, id_column: str, text_column: str, words: int, similarity: float) -> DataFrame:
+    """One row per located row: its ``row``, ``id`` and ``n``, and the ``first`` row of its group, null if it is alone.
+
+    The first row is the one with the smallest id; rows without an id come last.
+    """
+    folder = run_folder(rows.sparkSession, "near-groups")
+    (linked_rows(rows, key, text_column, words, Fraction(str(similarity))).withColumnRenamed("id", "row")
+     .join(rows.select(F.col(key).alias("row"), F.col(id_column).alias("id")), "row").write.parquet(f"{folder}/linked"))
+    linked = rows.sparkSession.read.parquet(f"{folder}/linked")
+    firsts = linked.groupBy("component").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first"),
+                                             F.count(F.lit(1)).alias("members")).where("members > 1").drop("members")
+    return linked.join(narrow(firsts), "component", "left")
+
+
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
+                    similarity: float = 0.8) -> DataFrame:
+    """One row per row of ``docs``: its id, ``n_shingles`` and ``component_id``.
+
+    A set holds the distinct runs of ``words`` words; a shorter text is one
+    run. Documents link when the Jaccard similarity of their sets is at least
+    ``similarity``, and ``component_id`` is the smallest id that links reach.
+    Null texts and texts without words have no shingles and link with nothing.
+    Rows with a null id or a shared one are compared like all others; other
+    columns are not carried.
+    """
+    rows, key = located(docs.select(id_column, text_column))
+    return near_groups(rows, key, id_column, text_column, words, similarity).select(
+        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("first.id", "id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
                          similarity: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its group of near duplicates, with their columns."""
-    groups = near_duplicates(docs, id_column, text_column, words, similarity)
-    return without(docs, groups.where(F.col("component_id") != F.col(id_column)), id_column)
+    """One row of each group of near duplicates, the one with the smallest id, with the columns of ``docs``."""
+    rows, key = located(docs)
+    groups = near_groups(rows, key, id_column, text_column, words, similarity)
+    return without(rows, groups.where("row != first.row").select(F.col("row").alias(key)), key).select(docs.columns)
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

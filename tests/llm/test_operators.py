@@ -75,7 +75,17 @@ def test_texts_that_share_a_digest_stay_apart(spark):
 def test_near_duplicates_match_brute_force(docs):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(docs).collect()}
     texts = {r.doc_id: r.text for r in docs.collect() if r.doc_id is not None}
-    assert got == brute_groups(texts, 5, 0.8)
+    assert got == brute_groups(texts, 5, 0.8) | {None: (1, None)}
+
+
+def test_rows_without_an_id_or_with_a_shared_one_are_judged_by_their_own_text(spark):
+    text, other, leak, clean = (made_up(i, 60) for i in range(300, 304))
+    rows = [(None, f"{text} end"), (1, text), (2, other), (2, f"{text} tail"), (None, leak), (3, leak + " x"), (3, clean)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = ngram_join.drop_near_duplicates(docs)
+    assert {tuple(r) for r in kept.collect()} == {rows[1], rows[2], rows[5], rows[6]}
+    items = spark.createDataFrame([(0, leak)], "item_id long, text string")
+    assert {tuple(r) for r in decontamination.drop_contaminated(docs, items).collect()} == {*rows[:4], rows[6]}
 
 
 def test_tree_bound_loses_no_similar_set():
