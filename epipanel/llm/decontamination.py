@@ -165,7 +165,7 @@ def find_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with their columns."""
-    rows, key = located(docs)
+    rows, key = located(docs, "doc_id")
     return without(rows, find_items(rows, items, key), key).select(docs.columns)
 
 

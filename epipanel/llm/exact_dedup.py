@@ -1,15 +1,16 @@
 """Exact deduplication of documents with a stateful stream.
 
-The documents are landed once as a table with a row locator and the SHA-256 of
-their normalised text. A stream over that table keeps one entry per digest in
-disk-backed (RocksDB) state that never expires: the digest, the smallest
-document id, its locator and the number of copies. Wherever a digest was hit
-more than once, the full texts are compared with the text of the located row,
-so two different texts with one digest stay apart.
+For every document the SHA-256 of its normalised text is landed, with a locator
+of its row but without the text. A stream over that table keeps one entry per
+digest in disk-backed (RocksDB) state that never expires: the digest, the
+smallest document id, its locator and the number of copies. Wherever a digest
+was hit more than once, the full texts are compared with the text of the
+located row, so two different texts with one digest stay apart.
 
 Everything on this path is a DataFrame or SQL operation. A digest shared by a
 third of all rows is reduced to one row per task before it reaches the state,
-and the comparison joins can be split by adaptive execution.
+and the joins either send a short list to every task or can be split by
+adaptive execution.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import read_table, run_folder
-from .joins import narrow, without
+from .joins import free_name, located, narrow, without
 
 # State on disk, without space reserved ahead: a shuffle has many small stores.
 STATE_SETTINGS = {
@@ -65,34 +66,33 @@ def stream_digests(spark: SparkSession, landed: str, state: str) -> DataFrame:
                          F.col("value")[copies].alias("_copies"))
 
 
-def land_and_group(docs: DataFrame, id_column: str, text_column: str, digest) -> tuple[DataFrame, DataFrame]:
-    """The landed rows (columns of ``docs``, ``_id``, ``_row``, ``_digest``) and the groups of repeated texts.
+def repeated_rows(rows: DataFrame, key: str, id_column: str, text_column: str, digest) -> tuple[DataFrame, DataFrame]:
+    """The digest of every located row, and the groups of repeated texts.
 
-    The second table has one row per landed row whose text occurs more than
+    The first table has ``_row`` (the ``key`` of the row), ``_id`` and
+    ``_digest``. The second has one row per row whose text occurs more than
     once: ``_row``, the ``_group`` that stays (``_id``, ``_row``) and its ``_size``.
     """
-    spark = docs.sparkSession
+    spark = rows.sparkSession
     folder = run_folder(spark, "exact-dedup")
-    (docs.withColumns({"_id": F.col(id_column), "_row": F.monotonically_increasing_id(),
-                       "_digest": digest(normalised(F.col(text_column)))})
-     .write.parquet(f"{folder}/landed"))
+    texts = rows.select(F.col(key).alias("_row"), F.col(id_column).alias("_id"), normalised(F.col(text_column)).alias("_text")
+                        ).withColumn("_digest", digest(F.col("_text")))
+    texts.drop("_text").write.parquet(f"{folder}/landed")
     landed = spark.read.parquet(f"{folder}/landed")
-    entries = stream_digests(spark, f"{folder}/landed", f"{folder}/state").where("_copies > 1")
+    entries = narrow(stream_digests(spark, f"{folder}/landed", f"{folder}/state").where("_copies > 1")
+                     .select("_digest", F.col("_keep._row").alias("_first_row")))
 
     # Only texts that were hit leave their task.
-    (landed.select("_digest", "_id", "_row", text_column).join(narrow(entries), "_digest")
-     .select("_digest", "_id", "_row", "_keep", normalised(F.col(text_column)).alias("_text"))
-     .write.parquet(f"{folder}/hits"))
-    hits = spark.read.parquet(f"{folder}/hits")
-    firsts = hits.where("_row = _keep._row").select("_digest", F.col("_text").alias("_first"))
+    hits = texts.join(entries, "_digest")
+    firsts = narrow(hits.where("_row = _first_row").select("_digest", F.col("_text").alias("_first")))
     # Equal texts share the empty variant; a text that only shares the digest is a variant of its own.
     (hits.join(firsts, "_digest")
      .select("_digest", "_id", "_row",
              F.when(F.col("_text") == F.col("_first"), F.lit("")).otherwise(F.col("_text")).alias("_variant"))
      .write.parquet(f"{folder}/checked"))
     checked = spark.read.parquet(f"{folder}/checked")
-    groups = checked.groupBy("_digest", "_variant").agg(F.min(F.struct("_id", "_row")).alias("_group"),
-                                                        F.count(F.lit(1)).alias("_size"))
+    groups = narrow(checked.groupBy("_digest", "_variant").agg(F.min(F.struct("_id", "_row")).alias("_group"),
+                                                               F.count(F.lit(1)).alias("_size")))
     return landed, checked.join(groups, ["_digest", "_variant"]).select("_row", "_group", "_size")
 
 
@@ -103,22 +103,27 @@ def mark_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Rows are equal when their normalised texts are. Of equal rows the one with
     the smallest id stays (a null id sorts first; of rows that also share the
     id, exactly one stays). Null and empty texts are equal to each other.
-    Columns of ``docs`` with one of the four added names are replaced; an empty
-    table gives an empty result. ``digest`` maps a text column to its digest.
+    Columns of ``docs`` with one of the four added names are replaced, all
+    others keep their values; an empty table gives an empty result. ``digest``
+    maps a text column to its digest.
     """
-    landed, copies = land_and_group(docs, id_column, text_column, digest)
+    rows, key = located(docs, id_column)
+    landed, copies = repeated_rows(rows, key, id_column, text_column, digest)
     added = {"keep_id": F.when(F.col("_size").isNull(), F.col("_id")).otherwise(F.col("_group._id")),
              "group_size": F.coalesce("_size", F.lit(1).cast("long")),
              "kept": F.coalesce(F.col("_row") == F.col("_group._row"), F.lit(True)),
              "text_digest": F.col("_digest")}
-    return (landed.join(copies, "_row", "left").withColumns(added)
-            .drop("_id", "_row", "_digest", "_group", "_size"))
+    at = free_name([*rows.columns, *added], "_at")
+    marks = landed.join(copies, "_row", "left").select(F.col("_row").alias(at), *[v.alias(k) for k, v in added.items()])
+    given = rows.withColumn(at, F.col(key)).drop(*added, *([key] if key != id_column else []))
+    return given.join(marks, at).drop(at)
 
 
 def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with the columns of ``docs``."""
-    landed, copies = land_and_group(docs, id_column, text_column, sha256)
-    return without(landed, copies.where("_row != _group._row"), "_row").select(docs.columns)
+    rows, key = located(docs, id_column)
+    _, copies = repeated_rows(rows, key, id_column, text_column, sha256)
+    return without(rows, copies.where("_row != _group._row").select(F.col("_row").alias(key)), key).select(docs.columns)
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,29 +8,44 @@ from pyspark.sql import functions as F
 from ..operators.lineage import cut_lineage
 from ..sources import run_folder
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 16 << 20
+
+
+def free_name(columns: list[str], name: str) -> str:
+    """``name``, with underscores before it until no column is called so in any case."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
 
 
 def narrow(rows: DataFrame) -> DataFrame:
-    """``rows`` computed once, and sent to every task if they are at most ``BROADCAST_ROWS``.
+    """``rows`` computed once, and sent to every task if their values take at most ``BROADCAST_BYTES``.
 
-    Beyond that Spark shuffles both sides of a join with them. The rows should
-    have a few short columns, so that the bound holds in bytes too.
+    Beyond that Spark shuffles both sides of a join with them.
     """
     kept = cut_lineage(rows)
-    return F.broadcast(kept) if kept.count() <= BROADCAST_ROWS else kept
+    values = sum((F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(1)) for c in kept.columns), F.lit(8))
+    size = kept.agg(F.sum(values.cast("long"))).first()[0] or 0
+    return F.broadcast(kept) if size <= BROADCAST_BYTES else kept
 
 
-def located(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` written once with a number of its own for every row, and the name of that column.
+def located(docs: DataFrame, id_column: str) -> tuple[DataFrame, str]:
+    """``docs`` with a column that tells all rows apart, and the name of that column.
 
-    Ids can be null or shared by different texts; these numbers cannot.
+    That is ``id_column`` if no id is null or repeated, so the documents are
+    not copied. Other tables are written once with row numbers that rise with
+    the id, rows without one last.
     """
-    key = "_row"
-    while key in {c.lower() for c in docs.columns}:
-        key = f"_{key}"
+    ids = docs.groupBy(F.col(id_column).alias("id")).agg(F.count(F.lit(1)).alias("rows"))
+    if ids.where("id is null or rows > 1").isEmpty():
+        return docs, id_column
+    key, tie = free_name(docs.columns, "_row"), free_name(docs.columns, "_tie")
+    order = [F.col(id_column).asc_nulls_last(), F.col(tie)]
+    spread = docs.withColumn(tie, F.xxhash64(F.monotonically_increasing_id()))  # one id may have very many rows
     folder = run_folder(docs.sparkSession, "located")
-    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    (spread.repartitionByRange(*order).sortWithinPartitions(*order).drop(tie)
+     .withColumn(key, F.monotonically_increasing_id()).write.parquet(f"{folder}/rows"))
     return docs.sparkSession.read.parquet(f"{folder}/rows"), key
 
 

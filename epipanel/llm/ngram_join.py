@@ -12,7 +12,7 @@ rarest (1 - t) share of one always meets that of the other. The steps are
 1. count shingles over all documents in a table of fixed size (only their
    order by rarity depends on it, not the result),
 2. describe each document by set size, set hash, rarest shingles and point,
-   and let documents with equal sets be represented by one of them,
+   and let documents with equal sets be represented by the first of them,
 3. search the points of each bucket; what may be similar forms clusters,
 4. bring the texts of each cluster together and verify by their full sets.
 
@@ -32,11 +32,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graphs import component_labels
+from ..operators.lineage import cut_lineage
 from ..sources import read_table, run_folder
 from .joins import located, narrow, without
 from .shingles import shingle_sets
 
-CELL_BITS, BLOCK_BITS = 22, 16
+CELL_BITS, BLOCK_BITS = 21, 16
 LEAF, FAN = 16, 8
 TILE_DOCS, TILE_SHINGLES = 4096, 4_000_000
 
@@ -60,29 +61,29 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     """How many documents' shingles fall into each of 2**CELL_BITS cells, over all of ``docs`` (id, text)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(1 << CELL_BITS, np.uint32)
+        cells = np.zeros(1 << CELL_BITS, np.uint64)
         for _, texts in text_batches(batches):
             found = np.concatenate(shingle_sets(texts, size))
-            cells += np.bincount((found >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(cells)).astype(np.uint32)
+            cells += np.bincount((found >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(cells)).astype(np.uint64)
         for block, part in enumerate(cells.reshape(-1, 1 << BLOCK_BITS)):
-            used = np.flatnonzero(part)
-            if len(used):
-                yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()),
-                                                  "cells": [used.astype("<u2").tobytes()], "counts": [part[used].tobytes()]})
+            if most := part.max():
+                kind = np.min_scalar_type(most)
+                yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "bytes": pa.array([kind.itemsize], pa.int32()),
+                                                  "counts": [part.astype(kind).tobytes()]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for row in batch.to_pylist():
-                total = totals.setdefault(row["block"], np.zeros(1 << BLOCK_BITS, np.uint32))
-                total[np.frombuffer(row["cells"], "<u2")] += np.frombuffer(row["counts"], np.uint32)
+                total = totals.setdefault(row["block"], np.zeros(1 << BLOCK_BITS, np.uint64))
+                total += np.frombuffer(row["counts"], f"u{row['bytes']}")
         for block, total in totals.items():
             yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": [total.tobytes()]})
 
-    parts = docs.mapInArrow(count, "block int, cells binary, counts binary").repartition("block")
-    cells = np.zeros((1 << CELL_BITS - BLOCK_BITS, 1 << BLOCK_BITS), np.uint32)
-    for block, counts in parts.mapInArrow(add, "block int, counts binary").collect():  # 64 rows at most
-        cells[block] = np.frombuffer(counts, np.uint32)
+    parts = docs.mapInArrow(count, "block int, bytes int, counts binary").repartition("block")
+    cells = np.zeros((1 << CELL_BITS - BLOCK_BITS, 1 << BLOCK_BITS), np.uint64)
+    for block, counts in parts.mapInArrow(add, "block int, counts binary").toLocalIterator():  # 32 rows at most
+        cells[block] = np.frombuffer(counts, np.uint64)
     return cells.ravel()
 
 
@@ -144,7 +145,7 @@ class CountTree:
 
 def link_block(ids: list, sizes: np.ndarray, vectors: list[np.ndarray], share: Fraction,
                similar: Callable[[int, int], bool] | None = None) -> list[tuple]:
-    """Links that connect what is similar within a block, at most one fewer than documents.
+    """Links that connect what is similar within a block, each from a document to the smallest id of its group.
 
     Without ``similar`` every pair whose bound suffices counts as linked.
     """
@@ -156,7 +157,6 @@ def link_block(ids: list, sizes: np.ndarray, vectors: list[np.ndarray], share: F
             x = root[x]
         return x
 
-    links = []
     groups = np.array([len(v) for v in vectors])
     for width in np.unique(groups):
         own = groups == width
@@ -170,8 +170,10 @@ def link_block(ids: list, sizes: np.ndarray, vectors: list[np.ndarray], share: F
                     continue
                 if similar is None or similar(i, j):
                     root[find(i)] = find(j)
-                    links.append((ids[i], ids[j]))
-    return links
+    firsts: dict[int, int] = {}
+    for i in sorted(range(len(ids)), key=ids.__getitem__):
+        firsts.setdefault(find(i), i)
+    return [(ids[firsts[find(i)]], ids[i]) for i in range(len(ids)) if firsts[find(i)] != i]
 
 
 def similar_sets(a: np.ndarray, b: np.ndarray, share: Fraction) -> bool:
@@ -257,15 +259,15 @@ def linked_rows(docs: DataFrame, id_column: str, text_column: str, words: int, s
     """
     folder = run_folder(docs.sparkSession, "near-duplicates")
     given = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    describe(given, words, share).write.parquet(f"{folder}/sketches")
+    sketches = docs.sparkSession.read.parquet(f"{folder}/sketches")
 
-    def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return df.sparkSession.read.parquet(f"{folder}/{name}")
-
-    sketches = written(describe(given, words, share), "sketches")
+    # Documents with one set are represented by the first of them.
     same = ["n", "set_sum", "set_mix"]
-    classes = written(sketches.where("n > 0").groupBy(*same).agg(
-        F.min("id").alias("id"), F.first("rarest").alias("rarest"), F.first("vector").alias("vector")), "classes")
+    repeated = narrow(sketches.where("n > 0").groupBy(*same).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("rows"))
+                      .where("rows > 1").drop("rows"))
+    copies = narrow(sketches.select("id", *same).join(repeated, same).where("id != first").select("id", "first"))
+    classes = sketches.where("n > 0").join(copies, "id", "left_anti").select("id", "n", "rarest", "vector")
 
     # Buckets with the same members need one search only.
     entries = classes.select("id", "n", F.explode("rarest").alias("bucket")).repartition("bucket")
@@ -279,11 +281,10 @@ def linked_rows(docs: DataFrame, id_column: str, text_column: str, words: int, s
         return link_block(ids, np.array(sizes), [np.frombuffer(v, np.uint8) for v in vectors], share)
 
     near = component_labels(link_blocks(points, "bucket", ["id", "n", "vector"], search), "a", "b")
-    clusters = written(near.withColumnRenamed("node", "id").withColumnRenamed("component", "cluster")
-                       .join(classes.select("id", "n"), "id"), "clusters")
+    clusters = cut_lineage(near.select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+                           .join(sketches.select("id", "n"), "id"))
     sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("load"))
-    members = tiled(clusters.drop("n"), sizes, "cluster")
-    texts = given.join(narrow(members), "id").dropDuplicates(["id", "cluster", "low", "high"])
+    texts = given.join(narrow(tiled(clusters.drop("n"), sizes, "cluster")), "id").dropDuplicates(["id", "cluster", "low", "high"])
 
     def verify(rows: list[tuple]) -> list[tuple]:
         ids, held = zip(*rows)
@@ -291,25 +292,11 @@ def linked_rows(docs: DataFrame, id_column: str, text_column: str, words: int, s
         return link_block(ids, np.array([len(s) for s in sets]), [count_vector(s) for s in sets], share,
                           lambda i, j: similar_sets(sets[i], sets[j], share))
 
-    linked = component_labels(link_blocks(texts, "cluster", ["id", "text"], verify), "a", "b")
-    named = classes.select(*same, F.col("id").alias("node")).join(linked, "node", "left").select(
-        *same, F.coalesce("component", "node").alias("component"))
-    return sketches.select("id", *same).join(named, same, "left").select(
-        "id", "n", F.coalesce("component", "id").alias("component"))
-
-
-def near_groups(rows: DataFrame, key: str, id_column: str, text_column: str, words: int, similarity: float) -> DataFrame:
-    """One row per located row: its ``row``, ``id`` and ``n``, and the ``first`` row of its group, null if it is alone.
-
-    The first row is the one with the smallest id; rows without an id come last.
-    """
-    folder = run_folder(rows.sparkSession, "near-groups")
-    (linked_rows(rows, key, text_column, words, Fraction(str(similarity))).withColumnRenamed("id", "row")
-     .join(rows.select(F.col(key).alias("row"), F.col(id_column).alias("id")), "row").write.parquet(f"{folder}/linked"))
-    linked = rows.sparkSession.read.parquet(f"{folder}/linked")
-    firsts = linked.groupBy("component").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first"),
-                                             F.count(F.lit(1)).alias("members")).where("members > 1").drop("members")
-    return linked.join(narrow(firsts), "component", "left")
+    linked = cut_lineage(component_labels(link_blocks(texts, "cluster", ["id", "text"], verify), "a", "b"))
+    named = linked.unionByName(copies.join(linked, F.col("first") == F.col("node"), "left")
+                               .select(F.col("id").alias("node"), F.coalesce("component", "first").alias("component")))
+    return (sketches.select("id", "n").join(narrow(named).withColumnRenamed("node", "id"), "id", "left")
+            .select("id", "n", F.coalesce("component", "id").alias("component")))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
@@ -321,19 +308,24 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``similarity``, and ``component_id`` is the smallest id that links reach.
     Null texts and texts without words have no shingles and link with nothing.
     Rows with a null id or a shared one are compared like all others; other
-    columns are not carried.
+    columns are not carried. ``docs`` is read several times and must give the
+    same rows each time.
     """
-    rows, key = located(docs.select(id_column, text_column))
-    return near_groups(rows, key, id_column, text_column, words, similarity).select(
-        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("first.id", "id").alias("component_id"))
+    rows, key = located(docs.select(id_column, text_column), id_column)
+    linked = linked_rows(rows, key, text_column, words, Fraction(str(similarity)))
+    if key != id_column:  # row numbers rise with the ids, so the first row has the smallest id
+        ids = rows.select(key, id_column)
+        linked = (linked.join(ids.toDF("component", "first"), "component").join(ids.toDF("id", "own"), "id")
+                  .select(F.col("own").alias("id"), "n", F.col("first").alias("component")))
+    return linked.toDF(id_column, "n_shingles", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
                          similarity: float = 0.8) -> DataFrame:
     """One row of each group of near duplicates, the one with the smallest id, with the columns of ``docs``."""
-    rows, key = located(docs)
-    groups = near_groups(rows, key, id_column, text_column, words, similarity)
-    return without(rows, groups.where("row != first.row").select(F.col("row").alias(key)), key).select(docs.columns)
+    rows, key = located(docs, id_column)
+    linked = linked_rows(rows, key, text_column, words, Fraction(str(similarity)))
+    return without(rows, linked.where("id != component").select(F.col("id").alias(key)), key).select(docs.columns)
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ..operators.lineage import cut_lineage
 from ..sources import read_table
+from .joins import free_name
 
 ROUNDS = 6
 
@@ -51,27 +52,28 @@ def permute(numbers: np.ndarray, size: int, seed: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def number_rows(df: DataFrame, keys: list[str]) -> tuple[DataFrame, int]:
-    """``df`` with a gapless ``row_number`` from 0 in the order of ``keys``, and the row count.
+def number_rows(df: DataFrame, keys: list[str], number: str = "row_number") -> tuple[DataFrame, int]:
+    """``df`` with a gapless ``number`` from 0 in the order of ``keys``, and the row count.
 
     Only one row per partition reaches the driver. Rows that agree in every
     key may be numbered in any order among themselves, so a key shared by very
-    many rows can still be spread over several partitions.
+    many rows can still be spread over several partitions. A column of ``df``
+    called ``number`` is replaced.
     """
     order = [F.col(k).asc_nulls_first() for k in keys]
-    spread = df.withColumn("_tie", F.xxhash64(F.monotonically_increasing_id()))
-    ranged = (spread.repartitionByRange(*order, F.col("_tie")).sortWithinPartitions(*order, "_tie").drop("_tie")
-              .withColumn("_id", F.monotonically_increasing_id()))
-    placed = cut_lineage(ranged.withColumns({"_part": F.shiftright("_id", 33), "_at": F.col("_id").bitwiseAND(2**33 - 1)})
-                         .drop("_id"))
+    tie, place, part, start = (free_name([*df.columns, number], c) for c in ("_tie", "_place", "_part", "_start"))
+    spread = df.withColumn(tie, F.xxhash64(F.monotonically_increasing_id()))
+    placed = cut_lineage(spread.repartitionByRange(*order, F.col(tie)).sortWithinPartitions(*order, tie).drop(tie)
+                         .withColumn(place, F.monotonically_increasing_id())  # the partition, then 33 bits for the row
+                         .withColumn(part, F.shiftright(place, 33)))
     starts, total = [], 0
-    for part, rows in sorted(tuple(r) for r in placed.groupBy("_part").count().collect()):
-        starts.append((part, total))
+    for at, rows in sorted(tuple(r) for r in placed.groupBy(part).count().collect()):
+        starts.append((at, total))
         total += rows
-    schema = T.StructType([T.StructField("_part", T.LongType()), T.StructField("_start", T.LongType())])
+    schema = T.StructType([T.StructField(part, T.LongType()), T.StructField(start, T.LongType())])
     offsets = F.broadcast(df.sparkSession.createDataFrame(starts, schema))  # one row per partition
-    numbered = placed.join(offsets, "_part").withColumn("row_number", F.col("_start") + F.col("_at"))
-    return numbered.drop("_part", "_at", "_start"), total
+    numbered = placed.join(offsets, part).withColumn(number, F.col(start) + F.col(place).bitwiseAND(2**33 - 1))
+    return numbered.drop(part, place, start), total
 
 
 def assign_shards(df: DataFrame, keys: list[str], shards: int, seed: int = 0) -> DataFrame:
@@ -80,17 +82,19 @@ def assign_shards(df: DataFrame, keys: list[str], shards: int, seed: int = 0) ->
     Slots run from 0 without gaps in each shard. The same rows, keys, seed and
     shard count give the same layout whatever the partitioning. Null keys sort
     first; repeated rows each get a place of their own; an empty table gives an
-    empty result. Columns named ``shard`` or ``slot`` are replaced.
+    empty result. Columns named ``shard`` or ``slot`` are replaced, all others
+    keep their values.
     """
-    numbered, total = number_rows(df.drop("shard", "slot"), keys)
+    number = free_name([*df.columns, "shard", "slot"], "_number")
+    numbered, total = number_rows(df.drop("shard", "slot"), keys, number)
 
     @F.pandas_udf(T.LongType())
-    def place(number: pd.Series) -> pd.Series:
-        return pd.Series(permute(number.to_numpy(), total, seed))
+    def place(numbers: pd.Series) -> pd.Series:
+        return pd.Series(permute(numbers.to_numpy(), total, seed))
 
-    placed = numbered.withColumn("_place", place("row_number")).drop("row_number")
-    return placed.withColumns({"shard": (F.col("_place") % shards).cast("int"),
-                               "slot": F.floor(F.col("_place") / shards)}).drop("_place")
+    placed = numbered.withColumn(number, place(number))
+    return placed.withColumns({"shard": (F.col(number) % shards).cast("int"),
+                               "slot": F.floor(F.col(number) / shards)}).drop(number)
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
