@@ -65,6 +65,23 @@ def test_exact_duplicates_match_grouping_by_text(docs):
     assert kept.columns == docs.columns and kept.count() == len(groups)
 
 
+def test_columns_with_helper_names_keep_their_values(spark):
+    names = ["_id", "_row", "_digest", "_keep", "_copies", "_first", "_variant", "_group", "_size", "_at", "_tie", "_part", "_place",
+             "_start", "_number", "row_number", "component", "id", "n", "first", "row"]
+    schema = "doc_id long, text string, " + ", ".join(f"`{n}` string" for n in names)
+    for ids in (range(6), [1, 1, None, None, 2, 3]):
+        rows = [(i, made_up(400 + k % 4, 60), *[f"{n} {k}" for n in names]) for k, i in enumerate(ids)]
+        docs = spark.createDataFrame(rows, schema)
+        given = Counter(rows)
+        marked = exact_dedup.mark_duplicates(docs)
+        assert Counter(tuple(r)[:len(rows[0])] for r in marked.select(*docs.columns, "kept").collect()) == given
+        shards = sharding.assign_shards(docs, ["doc_id", "text"], 3)
+        assert Counter(tuple(r) for r in shards.select(docs.columns).collect()) == given
+        for kept in (exact_dedup.drop_duplicates(docs), ngram_join.drop_near_duplicates(docs)):
+            found = [tuple(r) for r in kept.collect()]
+            assert kept.columns == docs.columns and len(found) == 4 and not Counter(found) - given
+
+
 def test_texts_that_share_a_digest_stay_apart(spark):
     rows = spark.createDataFrame([(1, "aa"), (2, "bb"), (3, "aa"), (4, "bb"), (5, "c")], "doc_id long, text string")
     marked = exact_dedup.mark_duplicates(rows, digest=lambda text: F.char_length(text).cast("string"))
