@@ -13,6 +13,7 @@ is shuffled, and a repeated task gives the same windows again.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from base64 import b64decode
 from collections import defaultdict
@@ -28,19 +29,35 @@ from ..sources import read_table
 
 # How the byte-level vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = {"<|endoftext|>": 50256}
+# White space that the tokenizer may fail on if it is split off by pattern.
+LONG_BLANKS = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{100000,}")
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def load_encoding(path: str):
-    """The byte-level encoding in a file of ranks: a base64 token and its id on each line.
-
-    It has no special tokens, so strings that look like them are ordinary text.
-    """
+def load_encoding(path: str, special: dict[str, int] = SPECIAL):
+    """The byte-level encoding in a file of ranks (a base64 token and its id on each line), with its ``special`` tokens."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+def encode(encoding, text: str) -> list[int]:
+    """The ids of a text; special tokens in it become their own id.
+
+    A very long run of white space is merged as the one piece that the pattern
+    would make of it: all of the run but the blank before the next word.
+    """
+    ids, at = [], 0
+    for blanks in LONG_BLANKS.finditer(text) if len(text) >= 100_000 else ():
+        alone = blanks.end() == len(text) or text.startswith(tuple(encoding.special_tokens_set), blanks.end())
+        end = blanks.end() if alone else blanks.end() - 1
+        ids += encoding.encode(text[at:blanks.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[blanks.start():end])
+        at = end
+    return ids + encoding.encode(text[at:], allowed_special="all")
 
 
 class CapacityTree:
@@ -127,7 +144,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_i
     """One row per piece of a document: where it lies in its document and in its window, and its token ids.
 
     A document is its token ids and then ``end_id``; null and empty texts are
-    that id alone. ``ids`` holds the piece's ids as little-endian unsigned
+    that id alone. The name of a special token in a text becomes that token. ``ids`` holds the piece's ids as little-endian unsigned
     32-bit integers. ``sequence_id`` names the window, ``offset`` is the
     piece's place in it. Other columns of ``docs`` are not carried. Repeated
     rows are packed as documents of their own; an empty table gives none.
@@ -170,7 +187,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_i
         for batch in batches:
             types = types or [batch.schema.field(0).type, *[pa.binary() if n == "ids" else pa.int64() for n in names[1:]]]
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = encoding.encode_ordinary(text or "")
+                ids = encode(encoding, text or "")
                 held.append((name, array("I", ids).tobytes() + end))
                 tokens += len(ids) + 1
                 if tokens >= batch_tokens:

@@ -126,7 +126,6 @@ def test_packing_keeps_every_token_once(docs):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
     known = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    known.encode_special_tokens = True
     pieces = packing.pack_documents(docs.where("doc_id <> 3"), os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
     texts, windows = defaultdict(list), defaultdict(list)
     for p in pieces:
@@ -143,6 +142,17 @@ def test_packing_keeps_every_token_once(docs):
         assert end <= 1024
 
 
+def test_ids_are_those_of_the_tokenizer():
+    tokenizers = pytest.importorskip("tokenizers")
+    folder = os.environ["TOKENIZER_DIR"]
+    known = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    encoding = packing.load_encoding(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    for text in ("a <|endoftext|> b<|endoftext|>", "<|endoftext|>", "tabs\t\t x\n\n\n y  ", "é\u00a0\u00a0 z",
+                 *[f"a{blank * 100_001}{end}" for blank in (" ", "\n", " \n\t") for end in ("", "b", "<|endoftext|>", " 1")]):
+        assert packing.encode(encoding, text) == known.encode(text, add_special_tokens=False).ids
+    assert packing.encode(encoding, " " * 3_000_000 + "x") == [220] * 2_999_999 + encoding.encode(" x")
+
+
 def test_best_fit_takes_the_tightest_window():
     windows = packing.best_fit_decreasing([60, 50, 40, 30, 20], 100)
     assert sorted(sorted(w) for w in windows) == [[0, 2], [1, 3, 4]]
@@ -162,6 +172,26 @@ def test_archives_round_trip_in_small_ranges(spark, tmp_path):
         assert rows[100].refers_to == "101" and rows[100].payload is None and rows[100].record_type == "revisit"
         assert {i: bytes(r.payload) for i, r in rows.items() if i != 100} == {i: p or b"" for i, _, p in pages if i != 100}
         assert {i: r.target_uri for i, r in rows.items()} == {i: u for i, u, _ in pages}
+        assert {i: (r.payload_bytes, r.payload_digest) for i, r in rows.items()} == {
+            i: (len(p or b""), hashlib.sha1(p or b"").hexdigest()) for i, _, p in pages}
+
+
+def test_archives_carry_missing_ids_and_count_damaged_records(spark, tmp_path):
+    rng = random.Random(6)
+    pages = [(f"p{i}" if i % 3 else None, None, bytes(rng.randrange(256) for _ in range(2000)), "0" * 40, None) for i in range(9)]
+    df = spark.createDataFrame(pages, "record_id string, target_uri string, payload binary, digest string, refers_to string")
+    path = warc.write_warc(df.coalesce(1), str(tmp_path)).first().path
+    assert Counter(r.record_id for r in warc.read_warc(spark, str(tmp_path)).collect()) == Counter(p[0] for p in pages)
+    with open(path, "rb") as file:
+        data = bytearray(file.read())
+    data[len(data) // 2] ^= 0xFF
+    for damaged in (bytes(data), bytes(data[:-500])):
+        with open(path, "wb") as file:
+            file.write(damaged)
+        for split in (1500, 1 << 20):
+            kinds = Counter(r.record_type for r in warc.read_warc(spark, str(tmp_path), split).collect())
+            lost = 1 + (len(damaged) < len(data))
+            assert kinds == {"response": 9 - lost, "damaged": lost}
 
 
 def test_shards_are_a_reproducible_permutation(docs):
