@@ -21,11 +21,14 @@ from pyspark.sql import functions as F
 from ..sources import read_table, run_folder
 from .joins import free_name, located, narrow, without
 
-# State on disk, without space reserved ahead: a shuffle has many small stores.
+# State on disk, without space reserved ahead: a shuffle has many small stores, which share a little memory.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "4",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
 }
 BLANKS = "[\\x20\\x09-\\x0D]+"
 

@@ -140,7 +140,7 @@ def pack_pieces(pieces: list[tuple[int, int, int]], capacity: int, slack: int) -
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text",
-                   capacity: int = 1024, end_id: int = 0, slack: int = 8, batch_tokens: int = 8_000_000) -> DataFrame:
+                   capacity: int = 1024, end_id: int = 0, slack: int = 8, batch_tokens: int = 2_000_000) -> DataFrame:
     """One row per piece of a document: where it lies in its document and in its window, and its token ids.
 
     A document is its token ids and then ``end_id``; null and empty texts are

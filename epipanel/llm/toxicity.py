@@ -35,7 +35,7 @@ def word_signs(word: str) -> list[str]:
     return [word[:n] for n in STEM_LENGTHS if n <= len(word)] + [f"{word}$"] if word else []
 
 
-def sign_counts(text: str | None, wanted: dict[str, int], known: dict[str, list[int]]) -> dict[int, int]:
+def sign_counts(text: str | None, wanted: dict[str, int], known: dict[str, tuple[int, ...]]) -> dict[int, int]:
     """How many different words of the text carry each wanted sign."""
     counts: dict[int, int] = defaultdict(int)
     for word in set((text or "").lower().split()):
@@ -43,7 +43,7 @@ def sign_counts(text: str | None, wanted: dict[str, int], known: dict[str, list[
         if found is None:
             if len(known) > KNOWN_WORDS:
                 known.clear()
-            found = known[word] = [wanted[s] for s in word_signs(word) if s in wanted]
+            found = known[word] = tuple(wanted[s] for s in word_signs(word) if s in wanted)
         for sign in found:
             counts[sign] += 1
     return counts
@@ -140,7 +140,7 @@ def score_toxicity(docs: DataFrame, model: tuple[list[str], np.ndarray], text_co
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known: dict[str, list[int]] = {}
+        known: dict[str, tuple[int, ...]] = {}
         for texts in batches:
             logits = [weights[-1] + sum(weights[s] * np.log1p(n) for s, n in sign_counts(t, index, known).items())
                       for t in texts]
