@@ -111,13 +111,14 @@ def is_json(text: Column) -> Column:
 
 
 def mark_strings(text: Column) -> Column:
-    """JSON text in which every string begins with '~' and holds no escapes.
+    """JSON text in which every string is '~' and every number a string of '#' and the number as written.
 
     Read as text, a JSON string and another value can look alike ("[1]" and
-    [1]); in the marked text they differ. Only the kinds of values and their
-    order are kept, not the strings' contents.
+    [1]), and numbers lose their spelling (1e5); in the marked text they don't.
+    Only the kinds of values, their order and the numbers are kept.
     """
-    return F.regexp_replace(F.regexp_replace(text, r"\\.", "__"), r'"([^"]*)"', r'"~$1"')
+    strings = F.regexp_replace(F.regexp_replace(text, r"\\.", "__"), '"[^"]*"', '"~"')
+    return F.regexp_replace(strings, "-?[0-9][0-9.eE+-]*", '"#$0"')
 
 
 def json_kind(marked: Column) -> Column:
@@ -130,11 +131,13 @@ def json_kind(marked: Column) -> Column:
 def json_entries(text: Column) -> Column:
     """Entries of a JSON object as an array of (key, value, marked), every repeated key included.
 
-    ``value`` is the string itself or the value's compact JSON text; ``marked``
-    is the same value in the marked text. NULL unless ``text`` is an object.
+    ``value`` is the string itself, the number as written or the value's
+    compact JSON text; ``marked`` is the same value in the marked text. NULL
+    unless ``text`` is an object.
     """
     def read(json):
         return F.map_entries(F.from_json(json, "map<string,string>"))
 
     return F.zip_with(read(text), read(mark_strings(text)), lambda e, m: F.struct(
-        e["key"].alias("key"), e["value"].alias("value"), m["value"].alias("marked")))
+        e["key"].alias("key"), F.when(m["value"].startswith("#"), F.substring(m["value"], 2, 1 << 30)).otherwise(e["value"]).alias("value"),
+        m["value"].alias("marked")))

@@ -211,11 +211,17 @@ def summary_metric_history(parsed: DataFrame) -> DataFrame:
     return best.select("source", "metric", "fetch_day", "b.value", "b.doc_id")
 
 
-def metric_column_order(parsed: DataFrame) -> list[str]:
-    """Metric names in order of first write: by fetch time, then document, then place in the document."""
+def metric_column_order(parsed: DataFrame, most: int = 2000) -> list[str]:
+    """Metric names in order of first write: by fetch time, then document, then place in the document.
+
+    More than ``most`` names are no table any more and raise an error.
+    """
     writes = parsed.where(F.col("status") == "ok").select("fetched_at", "doc_id", F.posexplode("metrics").alias("at", "m"))
     names = writes.groupBy(F.col("m.metric").alias("metric")).agg(F.min(F.struct("fetched_at", "doc_id", "at")).alias("first"))
-    return [r["metric"] for r in names.orderBy("first").select("metric").collect()]
+    found = [r["metric"] for r in names.orderBy("first").select("metric").limit(most + 1).collect()]
+    if len(found) > most:
+        raise ValueError(f"more than {most} metric names; state the wanted columns")
+    return found
 
 
 def summary_metrics_wide(parsed: DataFrame, rules: MetricRules = DEFAULT_RULES,

@@ -32,12 +32,12 @@ def outbreak_episodes(conformed: DataFrame, dimension: DataFrame, aliases: DataF
         (F.datediff(as_of, "last_date") <= quiet_days).alias("ongoing"))
 
 
-def outlying_reports(conformed: DataFrame, deviations: float = 10.0) -> DataFrame:
-    """Reports far above their location's median count, measured in median absolute deviations.
+def report_limits(conformed: DataFrame, deviations: float = 10.0) -> DataFrame:
+    """Per location: the median count of its reports, their spread, and the ``limit`` above which one is outlying.
 
     Medians are exact: they are taken over each location's distinct counts
     with their frequencies, so a busy location is small before it is shuffled.
-    Reports without a location id have no usual count and are left out.
+    Reports without a location id have no usual count.
     """
     positive = conformed.where((F.col("cases") > 0) & F.col("location_id").isNotNull())
     values = positive.groupBy("location_id", "cases").agg(F.count(F.lit(1)).alias("_n"))
@@ -45,8 +45,12 @@ def outlying_reports(conformed: DataFrame, deviations: float = 10.0) -> DataFram
     distance = F.abs(F.col("cases") - F.col("typical"))
     usual = (values.join(typical, "location_id").groupBy("location_id", "typical")
              .agg(F.percentile(distance, 0.5, F.col("_n")).alias("spread")))
-    limit = F.col("typical") + deviations * F.greatest("spread", F.lit(1.0))
-    return positive.join(usual, "location_id").where(F.col("cases") > limit).select(
+    return usual.withColumn("limit", F.col("typical") + deviations * F.greatest("spread", F.lit(1.0)))
+
+
+def outlying_reports(conformed: DataFrame, deviations: float = 10.0) -> DataFrame:
+    """Reports far above their location's median count, measured in median absolute deviations."""
+    return conformed.join(report_limits(conformed, deviations), "location_id").where(F.col("cases") > F.col("limit")).select(
         "location_id", "county", "state", "report_date", "cases", "update_ts", "typical", "spread")
 
 

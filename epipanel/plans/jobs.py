@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.epiweek import as_date
 from ..operators import calendar as cal
 from ..operators import checks, cleaning, comparison, curves, entities, feed_stats, history, metrics, panel
-from ..operators import forecasting, graphs, outbreaks, vintages
+from ..operators import alarms, archive, forecasting, graphs, outbreaks, recovery, vintages
 from ..operators.calendar import CURRENT_YEAR_END, CURRENT_YEAR_START, DEFAULT_AS_OF, WEEK
 from ..sources import sinks
 from ..sources.store import CommittedTable, run_folder
@@ -180,6 +180,12 @@ def multi_year_panel(spark: SparkSession, tables_dir: str, years=(2023, 2024, 20
     return panel.multi_year_panel(inp.feed, inp.dimension, inp.aliases, years=years, as_of=as_of)
 
 
+def recovered_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current-year panel with the reports that only a missing or malformed place name kept out."""
+    inp = _inputs(spark, tables_dir)
+    return recovery.recovered_panel(cleaning.conform_report_feed(inp.feed), inp.dimension, inp.aliases)
+
+
 def epi_year_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals per jurisdiction and epi year from the multi-year panel."""
     return panel.epi_year_totals(multi_year_panel(spark, tables_dir))
@@ -235,6 +241,18 @@ def outlying_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outbreaks.outlying_reports(conform_report_feed(spark, tables_dir))
 
 
+def county_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """County weeks of the current epi year with more cases than past seasons lead one to expect."""
+    inp = _inputs(spark, tables_dir)
+    return alarms.county_alarms(cleaning.conform_report_feed(inp.feed), inp.dimension, inp.aliases)
+
+
+def unusual_county_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per county, the span of weeks in which it stood out most from the national course."""
+    inp = _inputs(spark, tables_dir)
+    return alarms.unusual_county_spans(cleaning.conform_report_feed(inp.feed), inp.dimension, inp.aliases)
+
+
 def reproduction_number(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many new cases each case leads to, per jurisdiction and week."""
     return outbreaks.reproduction_numbers(multi_year_panel(spark, tables_dir))
@@ -507,7 +525,9 @@ def daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
     Writes the panel, the period comparison (sparse JSON), the summary metrics
     (long and wide), the onset curve and the report curve as CSV under
-    ``out_dir``, and the quarantined feed rows as a Parquet table. The merged
+    ``out_dir``, and the quarantined feed rows as a Parquet table. The onset
+    curve of every document also gets a CSV file of its own in
+    ``onset_curves``. The merged
     onset curve is upserted by source and week into the committed table at
     ``curve_store`` (kept between runs; by default inside ``out_dir``). The
     panel is checked for repeated keys before anything is written. What
@@ -548,6 +568,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
                 df.write.mode("overwrite").parquet(path)
             else:
                 sinks.write_table_csv(df, path, order_by=order)
+        sinks.write_text_files(curves.onset_curve_texts(parsed_curves), f"{out_dir}/onset_curves", "doc_id", "csv")
         store = CommittedTable(spark, curve_store)
         latest = curves.latest_onset_curve(curves.document_weeks(parsed_curves))
         store.commit(curves.merge_latest_curve(store.read(latest.schema), latest))
@@ -559,6 +580,9 @@ def daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     counts = [readers[fmt](f"{out_dir}/{n}").agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(n).alias("product"), F.lit(f"{out_dir}/{n}").alias("path"), "rows")
               for n, (_, _, fmt) in outputs.items()]
+    files = spark.read.option("header", True).csv(f"{out_dir}/onset_curves", schema=f"{WEEK} date, cases bigint, doc_id string")
+    counts.append(files.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("onset_curves").alias("product"), F.lit(f"{out_dir}/onset_curves").alias("path"), "rows"))
     counts.append(store.read().agg(F.count(F.lit(1)).alias("rows"))
                   .select(F.lit("latest_onset_curve").alias("product"), F.lit(curve_store).alias("path"), "rows"))
     result = counts[0]
@@ -567,6 +591,37 @@ def daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return result
 
 
+def daily_run_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay every past daily run on what it could see, and return one row per run.
+
+    Writes each run's panel, comparison, report curve, summary metrics and
+    onset curve as CSV under ``out_dir``, one folder per run date.
+    """
+    out_dir = out_dir or run_folder(spark, "daily_run_archive")
+    inp = _inputs(spark, tables_dir)
+
+    def published(df: DataFrame, name: str, *order: str) -> DataFrame:
+        (df.repartition("run_date").sortWithinPartitions("run_date", *order).write.mode("overwrite").option("header", True)
+         .partitionBy("run_date").csv(f"{out_dir}/{name}"))
+        schema = df.select(*[c for c in df.columns if c != "run_date"], "run_date").schema
+        return spark.read.schema(schema).option("header", True).csv(f"{out_dir}/{name}")
+
+    panels = published(archive.archived_panels(cleaning.conform_report_feed(inp.feed), inp.dimension, inp.aliases),
+                       "panel", "state", WEEK)
+    compared = published(archive.archived_comparisons(panels, inp.baseline, inp.aliases), "comparison", "State")
+    published(panels.groupBy("run_date", WEEK).agg(F.sum("cases").alias("cases")), "report_curve", WEEK)
+
+    summary_runs = archive.latest_documents(inp.summary_docs)
+    values = metrics.summary_metrics(metrics.parse_summary_documents(inp.summary_docs)).select("doc_id", "metric", "value")
+    told = published(summary_runs.join(values, "doc_id"), "summary_metrics", "metric")
+    total = told.where("metric = 'total_cases'").select("run_date", F.col("value").cast("bigint").alias("total_cases"))
+    curve_runs = archive.latest_documents(inp.curve_docs)
+    onset = published(curve_runs.join(curves.onset_curve(curves.parse_curve_documents(inp.curve_docs)), "doc_id"), "onset_curve", WEEK)
+    onsets = onset.groupBy("run_date").agg(F.sum("cases").alias("onset_cases"))
+    return archive.run_summaries(panels, compared, summary_runs.join(total, "run_date", "left"),
+                                 curve_runs.join(onsets, "run_date", "left"))
+
+
 # Landed document folders ------------------------------------------------------
 
 def landed_summary_metrics(spark: SparkSession, folder: str, source: str = "landed",

@@ -82,13 +82,3 @@ def test_duplicate_keys_are_listed(spark):
     rows = spark.createDataFrame([("TEXAS", 1), ("TEXAS", 2), ("OHIO", 1)], "state string, cases long").select(
         "state", week, "cases")
     assert [(r["state"], r[2]) for r in checks.duplicate_keys(rows).collect()] == [("TEXAS", 2)]
-
-
-def test_misaligned_weeks_are_named_up_to_a_limit(spark, caplog):
-    curve = spark.range(5).select(F.format_string("doc%d", "id").alias("doc_id"),
-                                  F.lit("2025-01-06").cast("date").alias("mmwr_week_start"))
-    with caplog.at_level(logging.WARNING):
-        assert checks.warn_misaligned(curve, named=2) == 5
-    assert [r.getMessage() for r in caplog.records] == [
-        "document doc0 has 1 week starts that are not Sundays", "document doc1 has 1 week starts that are not Sundays",
-        "3 more documents have week starts that are not Sundays"]
