@@ -42,11 +42,18 @@ LEAF, FAN = 16, 8
 TILE_DOCS, TILE_SHINGLES = 4096, 4_000_000
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], most_chars: int = 4_000_000) -> Iterator[tuple[list, list]]:
+def text_rows(batch: pa.RecordBatch, step: int = 256) -> Iterator[tuple]:
+    """(id, text) of a batch, of which only a part is turned into Python objects at a time."""
+    for at in range(0, len(batch), step):
+        part = batch.slice(at, step)
+        yield from zip(part.column(0).to_pylist(), part.column(1).to_pylist())
+
+
+def text_batches(batches: Iterator[pa.RecordBatch], most_chars: int = 2_000_000) -> Iterator[tuple[list, list]]:
     """(ids, texts) in groups of bounded size, from batches of an id and a text column."""
     for batch in batches:
         ids, texts, held = [], [], 0
-        for name, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        for name, text in text_rows(batch):
             ids.append(name)
             texts.append(text)
             held += len(text or "")

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import read_table
+from .ngram_join import text_rows
 
 # How the byte-level vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -186,7 +187,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_i
         types = None
         for batch in batches:
             types = types or [batch.schema.field(0).type, *[pa.binary() if n == "ids" else pa.int64() for n in names[1:]]]
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for name, text in text_rows(batch):
                 ids = encode(encoding, text or "")
                 held.append((name, array("I", ids).tobytes() + end))
                 tokens += len(ids) + 1
