@@ -295,7 +295,7 @@ def linked_rows(docs: DataFrame, id_column: str, text_column: str, words: int, s
 
     def verify(rows: list[tuple]) -> list[tuple]:
         ids, held = zip(*rows)
-        sets = shingle_sets(list(held), words)
+        sets = [s for at in range(0, len(held), 256) for s in shingle_sets(list(held[at:at + 256]), words)]
         return link_block(ids, np.array([len(s) for s in sets]), [count_vector(s) for s in sets], share,
                           lambda i, j: similar_sets(sets[i], sets[j], share))
 
