@@ -235,19 +235,25 @@ def tiled(members: DataFrame, groups: DataFrame, group: str) -> DataFrame:
             .drop("own", "other", "tiles"))
 
 
-def link_blocks(blocks: DataFrame, group: str, columns: list[str], link: Callable[[list[tuple]], list[tuple]]) -> DataFrame:
-    """Apply ``link`` to the rows of every block; a task holds one block at a time. Returns links ``a``, ``b``."""
+def link_blocks(blocks: DataFrame, group: str, columns: list[str], link: Callable[[list[tuple]], list[tuple]],
+                read: Callable[[list], list]) -> DataFrame:
+    """Apply ``link`` to the rows of every block; a task holds one block at a time. Returns links ``a``, ``b``.
+
+    ``read`` turns some values of the last column into what a block holds of them.
+    """
     kind = dict(blocks.dtypes)["id"]
     keys = [group, "low", "high"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, rows, links = None, [], []
         for batch in batches:
-            for row in zip(*[c.to_pylist() for c in batch.columns]):
-                if row[:3] != key:
-                    links += link(rows) if len(rows) > 1 else []
-                    key, rows = row[:3], []
-                rows.append(row[3:])
+            for at in range(0, len(batch), 256):
+                *named, values = [c.to_pylist() for c in batch.slice(at, 256).columns]
+                for row in zip(*named, read(values)):
+                    if row[:3] != key:
+                        links += link(rows) if len(rows) > 1 else []
+                        key, rows = row[:3], []
+                    rows.append(row[3:])
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array(c, type_of(kind)) for c in zip(*links)], names=["a", "b"])
                 links = []
@@ -285,21 +291,26 @@ def linked_rows(docs: DataFrame, id_column: str, text_column: str, words: int, s
 
     def search(rows: list[tuple]) -> list[tuple]:
         ids, sizes, vectors = zip(*rows)
-        return link_block(ids, np.array(sizes), [np.frombuffer(v, np.uint8) for v in vectors], share)
+        return link_block(ids, np.array(sizes), vectors, share)
 
-    near = component_labels(link_blocks(points, "bucket", ["id", "n", "vector"], search), "a", "b")
+    def read_vectors(values: list[bytes]) -> list[np.ndarray]:
+        return [np.frombuffer(v, np.uint8) for v in values]
+
+    near = component_labels(link_blocks(points, "bucket", ["id", "n", "vector"], search, read_vectors), "a", "b")
     clusters = cut_lineage(near.select(F.col("node").alias("id"), F.col("component").alias("cluster"))
                            .join(sketches.select("id", "n"), "id"))
     sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("load"))
     texts = given.join(narrow(tiled(clusters.drop("n"), sizes, "cluster")), "id").dropDuplicates(["id", "cluster", "low", "high"])
 
     def verify(rows: list[tuple]) -> list[tuple]:
-        ids, held = zip(*rows)
-        sets = [s for at in range(0, len(held), 256) for s in shingle_sets(list(held[at:at + 256]), words)]
+        ids, sets = zip(*rows)
         return link_block(ids, np.array([len(s) for s in sets]), [count_vector(s) for s in sets], share,
                           lambda i, j: similar_sets(sets[i], sets[j], share))
 
-    linked = cut_lineage(component_labels(link_blocks(texts, "cluster", ["id", "text"], verify), "a", "b"))
+    def read_sets(values: list[str]) -> list[np.ndarray]:
+        return shingle_sets(values, words)
+
+    linked = cut_lineage(component_labels(link_blocks(texts, "cluster", ["id", "text"], verify, read_sets), "a", "b"))
     named = linked.unionByName(copies.join(linked, F.col("first") == F.col("node"), "left")
                                .select(F.col("id").alias("node"), F.coalesce("component", "first").alias("component")))
     return (sketches.select("id", "n").join(narrow(named).withColumnRenamed("node", "id"), "id", "left")
