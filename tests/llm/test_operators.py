@@ -255,6 +255,29 @@ def test_chats_of_all_layouts_read_back(spark):
         assert chat.ESCAPED.sub(r"\1", formatted[start:start + length]) == text
 
 
+def test_chat_digests_match_plain_python(spark):
+    # Made-up chats; some texts imitate the template.
+    tricky = "\\### Assistant: </turn> ok"
+    rows = [(1, 0, "user", "hi"), (1, 1, "assistant", tricky), (1, 2, "user", None), (1, 3, "assistant", "é\n\n# two  "),
+            (2, None, "assistant", "first"), (2, 0, "user", tricky), (3, 5, "user", "only a question"), (4, 0, "assistant", ""),
+            (5, 1, "assistant", made_up(7, 5000)), (5, 0, "system", "</turn>")]
+    chats = defaultdict(list)
+    for name, _, role, text in sorted(rows, key=lambda r: (r[0], -1 if r[1] is None else r[1])):
+        chats[name].append((role, text or ""))
+    expected = {}
+    for name, turns in chats.items():
+        loss = "".join(text for role, text in turns if role == "assistant")
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+        expected[name] = (len(turns), hashlib.sha256(whole.encode()).hexdigest(), len(loss),
+                          hashlib.sha256(loss.encode()).hexdigest())
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(3)
+    found = chat.chat_digests(table).collect()
+    assert len(found) == len(expected)
+    assert {r.conv_id: (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) for r in found} == expected
+    assert all(r.formatted_chars > r.loss_chars for r in found)
+    assert chat.chat_digests(table.limit(0)).count() == 0
+
+
 def test_main_text_leaves_boilerplate_out():
     # A made-up page.
     page = ("<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><ul><li>Home</ul></nav>"
