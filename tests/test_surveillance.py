@@ -154,3 +154,12 @@ def test_silences_do_not_depend_on_the_order_of_batches(spark, tmp_path):
         day = {None: None} | {_dt.datetime(2025, 1, 1) + _dt.timedelta(days=d): d for d in range(90)}
         assert {(r.location_id, day[r.silent_since], day[r.resumed_at]) for r in got} == want
         assert all(r.alert_at - r.silent_since == _dt.timedelta(days=14) for r in got)
+
+
+def test_a_location_that_keeps_publishing_is_stored_as_one_run(spark):
+    # Made-up signs of life: daily for 200 days, one row in the middle arriving last.
+    days = spark.range(200).selectExpr("7L as location_id", "timestamp'2025-01-01' + make_interval(0, 0, 0, cast(id as int)) as update_ts", "id")
+    stored = spark.createDataFrame([], silence.SEEN)
+    for part in ("id < 80", "id > 100", "id between 80 and 100"):
+        stored = silence.merge_sightings(stored, days.where(part))
+    assert [tuple(r) for r in stored.collect()] == [(7, _dt.datetime(2025, 1, 1), _dt.datetime(2025, 7, 19))]
