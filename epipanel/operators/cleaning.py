@@ -92,15 +92,16 @@ def quarantine_reasons(feed: DataFrame, dimension: DataFrame, start=CURRENT_YEAR
     _, _, state = location_parts()
     report_date = parse_report_date("date")
     known = dimension.select(F.col("state").alias("_known")).distinct()
-    rows = feed.select(*feed.columns, state.alias("_state"), report_date.alias("_date"))
+    # Below the join each text is parsed once; above it, a filter on the reason would parse it again.
+    rows = feed.select(*feed.columns, state.alias("_state"), week_start(report_date).alias("_week"),
+                       finite_decimal("value").isNotNull().alias("_readable"))
     rows = rows.join(known, rows["_state"] == known["_known"], "left")
-    week = week_start(F.col("_date"))
-    in_grid = F.lit(False) if last is None else week.between(F.lit(first), F.lit(last))
+    in_grid = F.lit(False) if last is None else F.col("_week").between(F.lit(first), F.lit(last))
     reason = (F.when(F.col("_state").isNull(), "no_state")
               .when(F.col("_known").isNull(), "unknown_state")
-              .when(F.col("_date").isNull(), "bad_date")
+              .when(F.col("_week").isNull(), "bad_date")
               .when(~in_grid, "out_of_period")
-              .when(finite_decimal("value").isNull(), "bad_value"))
+              .when(~F.col("_readable"), "bad_value"))
     return rows.select(*feed.columns, reason.alias("reason"))
 
 
