@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.epiweek import epi_week, epi_year, py_epi_year_end, py_epi_year_start
 from .calendar import (CURRENT_YEAR_END, CURRENT_YEAR_START, DEFAULT_AS_OF, WEEK, entity_week_grid,
-                       grid_week_bounds)
+                       grid_week_bounds, weeks_between)
 from .cleaning import conform_report_feed
 from .entities import canonicalize, panel_entities
 
@@ -42,7 +42,8 @@ def counted_rows(conformed: DataFrame, dimension: DataFrame, aliases: DataFrame,
     """
     if last is None:
         return conformed.where(F.lit(False))
-    in_period = conformed.where(F.col(WEEK).between(F.lit(first), F.lit(last)))
+    # A list names the week once, where two bounds would parse the date of every row twice.
+    in_period = conformed.where(F.col(WEEK).isin(weeks_between(first, last)))
     known = in_period.join(dimension.select("state").distinct(), "state", "left_semi")
     return canonicalize(known, "state", aliases)
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from epipanel.functions import clean_count, epi_week, epi_year, parse_report_date, title_case, week_start
 from epipanel.functions.parsing import is_json
 from epipanel.operators.comparison import change_indicator, percent_change
-from epipanel.operators.cleaning import location_parts
+from epipanel.operators.cleaning import conform_report_feed, location_parts
+from epipanel.operators.panel import counted_rows
+from epipanel.sources.tables import FEED_SCHEMA
 
 D = _dt.date
 
@@ -55,6 +57,16 @@ def test_location_split(spark):
                    (None, None, None), (2, "STRASSE", "ØST")]
 
 
+def test_a_filter_on_weeks_parses_each_date_once(spark):
+    feed = spark.createDataFrame([(1, "a, B", "b", "2025-01-08", "2", None)], FEED_SCHEMA)
+    states = spark.createDataFrame([("B", "BB")], "state string, code string")
+    aliases = spark.createDataFrame([], "alias string, canonical string")
+    rows = counted_rows(conform_report_feed(feed), states, aliases, D(2024, 12, 29), D(2025, 12, 21))
+    plan = rows.select("mmwr_week_start")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MM/dd/yyyy") <= 2  # in the filter and in the result
+    assert [r.mmwr_week_start for r in rows.collect()] == [D(2025, 1, 5)]
+
+
 def test_percent_change_and_glyphs(spark):
     pairs = [(128, 3), (0, 1), (0, 0), (1, 1), (4, 2), (3, 5), (None, 2)]
     df = spark.createDataFrame(pairs, "b long, c long")
