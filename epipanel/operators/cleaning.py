@@ -22,14 +22,16 @@ def location_parts(name_col="location_name", sep: str = LOCATION_SEP):
     """(parts, county, state) columns of a location name split on every ``sep``.
 
     Nothing is trimmed. State is set only when there are exactly two parts;
-    both are upper-cased with full Unicode case mapping.
+    both are upper-cased with full Unicode case mapping. They are cut out by
+    plain text search, as splitting compiles its pattern for every row.
     """
-    pieces = split_parts(F.col(name_col) if isinstance(name_col, str) else name_col, sep)
-    parts = F.size(pieces)
-    n = F.when(pieces.isNotNull(), parts)
-    county = F.upper(F.element_at(pieces, 1))
-    state = F.when(parts == 2, F.upper(F.element_at(pieces, 2)))
-    return n.cast("int"), county, state
+    name = F.col(name_col) if isinstance(name_col, str) else name_col
+    pieces = split_parts(name, sep)
+    n = F.when(pieces.isNotNull(), F.size(pieces))
+    first = F.substring_index(name, sep, 1)
+    rest = F.substr(name, F.length(first) + len(sep) + 1)
+    state = F.when(F.contains(name, F.lit(sep)) & ~F.contains(rest, F.lit(sep)), F.upper(rest))
+    return n.cast("int"), F.upper(first), state
 
 
 def conform_report_feed(feed: DataFrame, keep_raw: bool = False) -> DataFrame:

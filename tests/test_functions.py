@@ -57,6 +57,13 @@ def test_location_split(spark):
                    (None, None, None), (2, "STRASSE", "ØST")]
 
 
+def test_states_are_found_without_compiling_a_pattern(spark):
+    df = spark.createDataFrame([("a, b",), ("a, , b",), ("a, ",), (", ",), ("",)], "location_name string")
+    states = df.select(location_parts()[2].alias("state"))
+    assert "split(" not in states._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.state for r in states.collect()] == ["B", None, "", "", None]
+
+
 def test_a_filter_on_weeks_parses_each_date_once(spark):
     feed = spark.createDataFrame([(1, "a, B", "b", "2025-01-08", "2", None)], FEED_SCHEMA)
     states = spark.createDataFrame([("B", "BB")], "state string, code string")
