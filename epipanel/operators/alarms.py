@@ -87,7 +87,9 @@ def unusual_county_spans(conformed: DataFrame, dimension: DataFrame, aliases: Da
     """Per county, the run of weeks whose cases exceed the national course most, by a likelihood ratio.
 
     A county is one row with its weeks as arrays, which the calendar bounds.
-    Only weeks with cases can begin or end the best span.
+    Only weeks with cases can begin or end the best span. Counties are dealt to
+    a set number of tasks: their weeks are few bytes to shuffle, but many more
+    as arrays, so tasks sized by shuffled bytes would hold too many.
     """
     _, last = grid_week_bounds(first, as_of, as_of)
     weeks = (county_weeks(conformed, dimension, aliases, first, last).where("usual_cases > 0")
@@ -97,7 +99,8 @@ def unusual_county_spans(conformed: DataFrame, dimension: DataFrame, aliases: Da
               .select(WEEK, "through", (F.col("through") - F.col("week_cases")).alias("before")))
     total = nation.agg(F.max("through").alias("total"))
     place = F.datediff(WEEK, F.lit(first)).cast("bigint").alias("place")
-    counties = weeks.join(nation, WEEK).groupBy("state", "county").agg(
+    tasks = conformed.sparkSession.sparkContext.defaultParallelism * 8
+    counties = weeks.join(F.broadcast(nation), WEEK).repartition(tasks, "state", "county").groupBy("state", "county").agg(
         F.sort_array(F.collect_list(F.struct(place, WEEK, "cases", "before", "through"))).alias("w"))
 
     @F.arrow_udf("struct<i: long, j: long, cases: long, expected: double, score: double>")

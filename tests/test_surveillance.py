@@ -58,6 +58,11 @@ def test_county_alarms(spark, feed):
     assert all(np.allclose(got[k], want[k], atol=1e-5) for k in want)
 
 
+def test_counties_are_spread_over_tasks(spark):
+    spans = jobs.unusual_county_spans(spark, tables("sf0.01"))
+    assert spans.rdd.getNumPartitions() >= 4 * spark.sparkContext.defaultParallelism
+
+
 def test_unusual_county_spans(spark, feed):
     series = county_series(feed, True, spark)
     series = {c: {w: n for w, n in weeks.items() if FIRST <= w <= _dt.date(2026, 3, 29)} for c, weeks in series.items()}
