@@ -88,9 +88,13 @@ def label_posteriors(votes: np.ndarray, labels: np.ndarray, rounds: int = 8) ->
         share = np.clip(belief.mean(), 1e-4, 1 - 1e-4)
         on = (belief @ votes + 0.1) / (belief.sum() + 1)
         off = ((1 - belief) @ votes + 0.1) / ((1 - belief).sum() + 1)
-        residual = votes - np.outer(belief, on) - np.outer(1 - belief, off)
-        spread = np.sqrt((residual**2).sum(axis=0)) + 1e-9
-        alike = np.abs(residual.T @ residual / np.outer(spread, spread))
+        products = np.zeros((votes.shape[1], votes.shape[1]))
+        for at in range(0, len(votes), 1000):  # in parts, as several copies of all votes fill the driver's memory
+            part = belief[at:at + 1000]
+            residual = votes[at:at + 1000] - np.outer(part, on) - np.outer(1 - part, off)
+            products += residual.T @ residual
+        spread = np.sqrt(products.diagonal()) + 1e-9
+        alike = np.abs(products / np.outer(spread, spread))
         repeats = np.where(alike > 0.2, alike, 0).sum(axis=0)  # weaker ones are chance
         weight = 1 / np.maximum(1, repeats)
         right = np.clip((belief * labels + (1 - belief) * (1 - labels)).mean(), 0.6, 0.98)

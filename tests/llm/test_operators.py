@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -347,3 +348,16 @@ def test_empty_tables_give_empty_results(spark):
                    sharding.assign_shards(none, ["doc_id"], 4), decontamination.find_items(none, items),
                    toxicity.filter_toxic(none, spark.createDataFrame([], "doc_id long, toxic int"))):
         assert result.count() == 0
+
+
+def test_label_model_holds_no_second_copy_of_the_votes():
+    # Made-up votes: 6,000 documents, 200 voters.
+    rng = np.random.default_rng(5)
+    labels = (rng.random(6000) < 0.1).astype(float)
+    votes = (rng.random((6000, 200)) < 0.02 + 0.3 * labels[:, None]).astype(float)
+    tracemalloc.start()
+    belief = toxicity.label_posteriors(votes, labels)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < votes.nbytes
+    assert ((belief > 0.5) == labels).mean() > 0.99
