@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.lineage import cut_lineage
+from ..operators.lineage import cut_and_measure
 from ..sources import run_folder
 
 BROADCAST_BYTES = 16 << 20
@@ -24,10 +24,9 @@ def narrow(rows: DataFrame) -> DataFrame:
 
     Beyond that Spark shuffles both sides of a join with them.
     """
-    kept = cut_lineage(rows)
-    values = sum((F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(1)) for c in kept.columns), F.lit(8))
-    size = kept.agg(F.sum(values.cast("long"))).first()[0] or 0
-    return F.broadcast(kept) if size <= BROADCAST_BYTES else kept
+    values = sum((F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(1)) for c in rows.columns), F.lit(8))
+    kept, size = cut_and_measure(rows, F.sum(values.cast("long")).alias("bytes"))
+    return F.broadcast(kept) if (size["bytes"] or 0) <= BROADCAST_BYTES else kept
 
 
 def located(docs: DataFrame, id_column: str) -> tuple[DataFrame, str]:

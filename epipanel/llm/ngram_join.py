@@ -65,7 +65,15 @@ def text_batches(batches: Iterator[pa.RecordBatch], most_chars: int = 2_000_000)
 
 
 def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
-    """How many documents' shingles fall into each of 2**CELL_BITS cells, over all of ``docs`` (id, text)."""
+    """How many documents' shingles fall into each of 2**CELL_BITS cells, over all of ``docs`` (id, text).
+
+    The counts have the smallest type that holds them all.
+    """
+
+    def packed(block: int, counts: np.ndarray) -> pa.RecordBatch:
+        kind = np.min_scalar_type(counts.max())
+        return pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "bytes": pa.array([kind.itemsize], pa.int32()),
+                                           "counts": [counts.astype(kind).tobytes()]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(1 << CELL_BITS, np.uint64)
@@ -73,10 +81,8 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
             found = np.concatenate(shingle_sets(texts, size))
             cells += np.bincount((found >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(cells)).astype(np.uint64)
         for block, part in enumerate(cells.reshape(-1, 1 << BLOCK_BITS)):
-            if most := part.max():
-                kind = np.min_scalar_type(most)
-                yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "bytes": pa.array([kind.itemsize], pa.int32()),
-                                                  "counts": [part.astype(kind).tobytes()]})
+            if part.any():
+                yield packed(block, part)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
@@ -85,12 +91,13 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
                 total = totals.setdefault(row["block"], np.zeros(1 << BLOCK_BITS, np.uint64))
                 total += np.frombuffer(row["counts"], f"u{row['bytes']}")
         for block, total in totals.items():
-            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": [total.tobytes()]})
+            yield packed(block, total)
 
-    parts = docs.mapInArrow(count, "block int, bytes int, counts binary").repartition("block")
-    cells = np.zeros((1 << CELL_BITS - BLOCK_BITS, 1 << BLOCK_BITS), np.uint64)
-    for block, counts in parts.mapInArrow(add, "block int, counts binary").toLocalIterator():  # 32 rows at most
-        cells[block] = np.frombuffer(counts, np.uint64)
+    kind = "block int, bytes int, counts binary"
+    totals = docs.mapInArrow(count, kind).repartition("block").mapInArrow(add, kind).collect()  # 32 rows at most
+    cells = np.zeros((1 << CELL_BITS - BLOCK_BITS, 1 << BLOCK_BITS), f"u{max((t['bytes'] for t in totals), default=1)}")
+    for block, size_of, counts in totals:
+        cells[block] = np.frombuffer(counts, f"u{size_of}")
     return cells.ravel()
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .lineage import cut_lineage
+from .lineage import cut_and_measure, cut_lineage
 
 
 def component_labels(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -24,20 +24,20 @@ def component_labels(links: DataFrame, a: str, b: str) -> DataFrame:
     not matter. A link of an id with itself makes it a component of its own;
     links with a null end are ignored.
     """
-    given = cut_lineage(links.select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"))
-                        .where(F.col(a).isNotNull() & F.col(b).isNotNull()).distinct())
-    stars, before = given.where("low < high"), None
+    linked = F.col("low") < F.col("high")
+    state = [F.count_if(linked).alias("links"), F.bit_xor(F.when(linked, F.xxhash64("low", "high"))).alias("hash")]
+    given, before = cut_and_measure(links.select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"))
+                                    .where(F.col(a).isNotNull() & F.col(b).isNotNull()).distinct(), *state)
+    stars = given.where(linked)
     while True:
         ends = stars.select(F.col("high").alias("node"), F.col("low").alias("other")).unionByName(
             stars.select(F.col("low").alias("node"), F.col("high").alias("other")))
         heads = ends.groupBy("node").agg(F.least(F.min("other"), "node").alias("head"))
-        large = (ends.where("other > node").join(heads, "node")
-                 .select(F.col("head").alias("low"), F.col("other").alias("high")).distinct())
+        large = stars.join(heads, F.col("low") == F.col("node")).select(F.col("head").alias("low"), "high")
         least = large.groupBy("high").agg(F.min("low").alias("head"))
-        below = large.join(least, "high")
-        stars = cut_lineage(below.select(F.col("head").alias("low"), "high").unionByName(
-            below.where("low > head").select(F.col("head").alias("low"), F.col("low").alias("high"))).distinct())
-        now = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("low", "high"))).first()
+        below = large.join(least, "high").where("low > head")
+        stars, now = cut_and_measure(least.select(F.col("head").alias("low"), "high").unionByName(
+            below.select(F.col("head").alias("low"), F.col("low").alias("high"))).distinct(), *state)
         if now == before:
             break
         before = now

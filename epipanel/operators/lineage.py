@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 
 from ..sources.store import shared_folder
 
@@ -15,3 +15,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def cut_and_measure(df: DataFrame, *measures: Column) -> tuple[DataFrame, dict]:
+    """``df`` as ``cut_lineage`` returns it, and named aggregates over its rows.
+
+    They are taken while the rows are written. Every job and shuffle leaves
+    threads and buffers in Spark's driver for a while, which add up where many
+    short ones follow one another.
+    """
+    seen = Observation()
+    kept = cut_lineage(df.observe(seen, *measures))
+    return kept, seen.get

@@ -106,6 +106,22 @@ def test_rows_without_an_id_or_with_a_shared_one_are_judged_by_their_own_text(sp
     assert {tuple(r) for r in decontamination.drop_contaminated(docs, items).collect()} == {*rows[:4], rows[6]}
 
 
+def test_near_duplicates_of_a_small_table_take_few_jobs(spark):
+    # Each job leaves threads and buffers in the driver, so many short ones fill its memory.
+    words = [f"w{i}" for i in range(40)]
+    texts = [" ".join(words), " ".join(words + ["more"]), " ".join(words[::-1]), " ".join(words), None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    context = spark.sparkContext
+    context.setJobGroup("few-jobs", "near duplicates")
+    try:
+        rows = ngram_join.near_duplicates(docs).collect()
+        jobs = len(context.statusTracker().getJobIdsForGroup("few-jobs"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert {r.doc_id: r.component_id for r in rows} == {0: 0, 1: 0, 2: 2, 3: 0, 4: 4}
+    assert 0 < jobs <= 75, jobs
+
+
 def test_tree_bound_loses_no_similar_set():
     rng = np.random.default_rng(1)
     base = np.sort(rng.integers(0, 2**63, 300).astype(np.uint64))
