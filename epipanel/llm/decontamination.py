@@ -31,6 +31,7 @@ from .shingles import PUNCTUATED, hash_shingles, hash_words
 STRIDE, BLOCKS, RADIUS = 4, 4, 3
 WINDOWS = (8, 12, 16, 24, 32, 48, 64)
 ITEMS_AT_ONCE = 20_000
+PRINTS_AT_ONCE = 1 << 14
 
 
 def window_size(words: int, size: int, similarity: float) -> int:
@@ -49,16 +50,17 @@ def window_size(words: int, size: int, similarity: float) -> int:
 
 def fingerprints(words: np.ndarray, window: int, stride: int) -> np.ndarray:
     """SimHash of every window that begins at a multiple of ``stride``; ``window`` is a multiple of it."""
-    count = (len(words) - window) // stride + 1
-    if count < 1:
-        return np.zeros(0, np.uint64)
-    used = words[:(count - 1) * stride + window]
-    bits = np.unpackbits(used.view(np.uint8).reshape(-1, 8), axis=1)
-    steps = reduce(np.add, [bits[k::stride] for k in range(stride)])  # at most 4 per bit
-    sums = np.zeros((len(steps) + 1, 64), np.int32)
-    np.cumsum(steps, axis=0, out=sums[1:])
-    wide = window // stride
-    return np.packbits(sums[wide:] - sums[:-wide] > window // 2, axis=1).view(np.uint64).ravel()
+    count = max(0, (len(words) - window) // stride + 1)
+    prints, wide = np.zeros(count, np.uint64), window // stride
+    for at in range(0, count, PRINTS_AT_ONCE):  # in parts, as every word takes hundreds of bytes here
+        end = min(at + PRINTS_AT_ONCE, count)
+        used = words[at * stride:(end - 1) * stride + window]
+        bits = np.unpackbits(used.view(np.uint8).reshape(-1, 8), axis=1)
+        steps = reduce(np.add, [bits[k::stride] for k in range(stride)])  # at most 4 per bit
+        sums = np.zeros((len(steps) + 1, 64), np.int32)
+        np.cumsum(steps, axis=0, out=sums[1:])
+        prints[at:end] = np.packbits(sums[wide:] - sums[:-wide] > window // 2, axis=1).view(np.uint64).ravel()
+    return prints
 
 
 class FingerprintIndex:

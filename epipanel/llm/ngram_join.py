@@ -79,7 +79,7 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
         cells = np.zeros(1 << CELL_BITS, np.uint64)
         for _, texts in text_batches(batches):
             found = np.concatenate(shingle_sets(texts, size))
-            cells += np.bincount((found >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(cells)).astype(np.uint64)
+            cells += np.bincount((found >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(cells)).view(np.uint64)
         for block, part in enumerate(cells.reshape(-1, 1 << BLOCK_BITS)):
             if part.any():
                 yield packed(block, part)

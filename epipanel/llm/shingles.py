@@ -15,7 +15,7 @@ BLANK[[9, 10, 11, 12, 13, 32]] = True
 PUNCTUATED = np.array([BLANK[b] or 32 < b < 127 and not chr(b).isalnum() for b in range(256)])
 CODES = np.random.default_rng(20250101).integers(1, 2**63, 256, dtype=np.uint64)
 STEP = np.uint64(0x9E3779B97F4A7C15)
-SEGMENT = 1 << 21
+SEGMENT = 1 << 18  # bytes hashed at once, which take about 30 times their size
 
 
 def scramble(x: np.ndarray) -> np.ndarray:

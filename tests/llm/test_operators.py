@@ -13,8 +13,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from epipanel.llm import (chat, decontamination, exact_dedup, html_text, ngram_join, packing, quality, sharding, toxicity,
-                          warc)
+from epipanel.llm import (chat, decontamination, exact_dedup, html_text, ngram_join, packing, quality, sharding, shingles,
+                          toxicity, warc)
 
 BLANKS = re.compile(r"[\x20\x09-\x0D]+")
 # Made-up texts: copies, near copies, blanks, a null, repeated rows and a long text.
@@ -90,6 +90,12 @@ def test_texts_that_share_a_digest_stay_apart(spark):
         1: (1, 2), 3: (1, 2), 2: (2, 2), 4: (2, 2), 5: (5, 1)}
 
 
+def test_no_state_store_stays_open_after_exact_deduplication(spark, docs):
+    exact_dedup.drop_duplicates(docs)
+    stores = spark._jvm.org.apache.spark.sql.execution.streaming.state.RocksDBMemoryManager
+    assert stores.getNumRocksDBInstances(True) == 0
+
+
 def test_near_duplicates_match_brute_force(docs):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(docs).collect()}
     texts = {r.doc_id: r.text for r in docs.collect() if r.doc_id is not None}
@@ -236,6 +242,25 @@ def test_benchmark_passages_are_found_and_clean_documents_are_not(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 0), (2, 1), (3, 2), (4, 3), (5, 3)}
 
 
+def test_long_texts_are_hashed_and_fingerprinted_in_little_memory():
+    texts = [made_up(1, 1000)] * 400
+    tracemalloc.start()
+    try:
+        words, _ = shingles.hash_words(texts)
+        hashing = tracemalloc.get_traced_memory()[1]
+        tracemalloc.reset_peak()
+        prints = [decontamination.fingerprints(words, window, stride) for window, stride in ((16, 4), (5, 1))]
+        printing = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert hashing < 30e6 and printing < 40e6
+    assert (words.reshape(400, -1) == shingles.hash_words(texts[:1])[0]).all()
+    for found, window, stride in zip(prints, (16, 5), (4, 1)):
+        assert len(found) == (len(words) - window) // stride + 1
+        for at in (0, 16_383, 16_384, len(found) - 1):
+            assert found[at] == decontamination.fingerprints(words[at * stride:at * stride + window], window, stride)[0]
+
+
 def test_passages_with_changed_edges_are_found_for_every_item_length(spark):
     items = {n: made_up(2000 + n, n).split() for n in range(5, 65)}
     texts, expected = [], set()
